@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 # The 26 ASCII capital letters, counted by the batch uppercase ratio.
 ASCII_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-# The 32 ASCII punctuation characters the model's normaliser deletes:
-# !"#$%&'()*+,-./:;<=>?@[\]^_`{|}~  (Java's \p{Punct} is exactly this set).
-ASCII_PUNCTUATION_PATTERN = r"\p{Punct}"
+# The 32 ASCII punctuation characters the model's normaliser deletes.
+ASCII_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 # Unicode decimal digits (general category Nd).
 DECIMAL_DIGIT_PATTERN = r"\p{Nd}+"
@@ -101,7 +100,7 @@ def text_lower(text: Column | str) -> Column:
 
 def strip_punctuation(text: Column | str) -> Column:
     """Delete the 32 ASCII punctuation characters, leaving no gap."""
-    return F.regexp_replace(_col(text), ASCII_PUNCTUATION_PATTERN, "")
+    return F.translate(_col(text), ASCII_PUNCTUATION, "")
 
 
 def strip_digits(text: Column | str) -> Column:
@@ -131,30 +130,43 @@ def tokenize(text: Column | str) -> Column:
     return tokenize_normalized(text_normalize(text))
 
 
-def term_frequencies(tokens: Column | str) -> Column:
-    """Count each distinct term of a token array, inside the row.
+def run_ends(sorted_tokens: Column | str) -> Column:
+    """1-based positions of the last copy of each distinct term in a sorted array.
 
-    Returns ``array<struct<term string, tf int>>``, one element per distinct
-    term. The array is sorted and cut at the positions where the term changes,
-    so a document costs O(n log n) and needs no shuffle to be counted.
+    ``sorted_tokens`` should be a column reference: the lambda reads it by
+    position, so an expression here would be evaluated once per element.
     """
-    t = _col(tokens)
-    s = F.array_sort(t)
+    s = _col(sorted_tokens)
     n = F.size(s)
-    # 1-based positions of the last copy of each distinct term.
     ends = F.filter(
         F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
         lambda i: (i == n) | (F.element_at(s, i) != F.try_element_at(s, i + 1)),
     )
-    counted = F.transform(
-        ends,
-        lambda e, k: F.struct(
-            F.element_at(s, e).alias("term"),
-            (e - F.when(k == 0, F.lit(0)).otherwise(F.element_at(ends, k))).cast("int").alias("tf"),
+    return F.when(n > 0, ends).otherwise(F.array().cast("array<int>"))
+
+
+def counted_runs(sorted_tokens: Column | str, ends: Column | str) -> Column:
+    """``array<struct<term, tf>>`` from a sorted array and its run ends (both column references)."""
+    s, e = _col(sorted_tokens), _col(ends)
+    return F.transform(
+        e,
+        lambda end, k: F.struct(
+            F.element_at(s, end).alias("term"),
+            (end - F.when(k == 0, F.lit(0)).otherwise(F.element_at(e, k))).cast("int").alias("tf"),
         ),
     )
-    empty = F.array().cast("array<struct<term:string,tf:int>>")
-    return F.when(n > 0, counted).otherwise(empty)
+
+
+def with_term_frequencies(df, tokens: Column, name: str = "term_counts"):
+    """Add ``name``: each distinct term of ``tokens`` with its count, per row.
+
+    The array is sorted once and cut where the term changes: O(n log n) per
+    document and no shuffle. The steps are separate projections so that the
+    sorted array is computed once per row, not once per element.
+    """
+    staged = df.withColumn("_sorted", F.sort_array(tokens))
+    staged = staged.withColumn("_ends", run_ends("_sorted"))
+    return staged.withColumn(name, counted_runs("_sorted", "_ends")).drop("_sorted", "_ends")
 
 
 def short_id(seed: int | None = None, key: Column | None = None, length: int = 8) -> Column:

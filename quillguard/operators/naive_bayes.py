@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quillguard.functions import text as T
 from quillguard.functions.keys import row_key
 from quillguard.operators.joins import lookup_join
-from quillguard.session import materialize
+from quillguard.session import materialize, spread
 
 KEY = "_doc"
 
@@ -42,9 +42,15 @@ def document_terms(docs: DataFrame, key: str, text: Column, carry: list[str] | N
     Terms are counted inside each row, so building the table needs no shuffle.
     ``normalized`` says the text is already normalised.
     """
-    tokens = T.tokenize_normalized(text) if normalized else T.tokenize(text)
-    exploded = docs.select(key, *(carry or []), F.explode(T.term_frequencies(tokens)).alias("_t"))
-    return exploded.select(key, *(carry or []), F.col("_t.term").alias("term"), F.col("_t.tf").alias("tf"))
+    tokens = T.tokenize_normalized(F.col("_text")) if normalized else T.tokenize(F.col("_text"))
+    narrow = spread(docs.select(key, *(carry or []), text.alias("_text")))
+    base = narrow.select(key, *(carry or []), tokens.alias("_tokens"))
+    counted = T.with_term_frequencies(base, F.col("_tokens"), "_tc")
+    # explode_outer: a plain explode makes the optimizer infer a size filter
+    # that copies the term-count expression back into the scan.
+    exploded = counted.select(key, *(carry or []), F.explode_outer("_tc").alias("_t"))
+    return (exploded.filter(F.col("_t").isNotNull())
+            .select(key, *(carry or []), F.col("_t.term").alias("term"), F.col("_t.tf").alias("tf")))
 
 
 def fit_vocabulary(doc_terms: DataFrame, n_docs: int) -> DataFrame:

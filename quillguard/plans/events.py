@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quillguard.operators import serving
 from quillguard.plans.common import session_time_zone, table, work_folder
+from quillguard.plans.text_features import unicode_uppercase_ratio_sql
 from quillguard.plans.modeling import fit_on_training_rows
 from quillguard.sources import events as ev
 from quillguard.streaming import events as st
@@ -23,6 +24,84 @@ FROM api_requests
 """
 
 
+# Every topic record with its decoded members and the reason it is rejected
+# (null when accepted).
+PARSED_EVENTS_CTE = r"""
+j AS (SELECT seq, arrival_ts, payload, CASE WHEN json_valid(payload) THEN payload END AS doc FROM comment_events),
+p AS (SELECT *, coalesce(json_type(doc) = 'OBJECT', false) AS is_obj FROM j),
+q AS (SELECT *, CASE WHEN is_obj THEN json_type(doc, '$.id') END AS id_t,
+                CASE WHEN is_obj THEN json_type(doc, '$.message') END AS msg_t,
+                CASE WHEN is_obj AND json_type(doc, '$.ts') = 'VARCHAR'
+                     THEN json_extract_string(doc, '$.ts') END AS ts_s
+      FROM p),
+s AS (SELECT *, CASE WHEN regexp_full_match(ts_s, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                     THEN try_strptime(ts_s, '%Y-%m-%d %H:%M:%S')
+                     WHEN regexp_full_match(ts_s, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}')
+                     THEN try_strptime(ts_s, '%Y-%m-%d %H:%M:%S.%g') END AS ts
+      FROM q),
+parsed AS (
+  SELECT seq, arrival_ts, payload,
+         CASE WHEN is_obj THEN json_extract_string(doc, '$.id') END AS id,
+         CASE WHEN is_obj THEN json_extract_string(doc, '$.user_id') END AS user_id,
+         CASE WHEN is_obj THEN json_extract_string(doc, '$.message') END AS message,
+         ts,
+         CASE WHEN NOT is_obj THEN 'malformed_json'
+              WHEN id_t IS NULL OR id_t NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN 'missing_id'
+              WHEN msg_t IS NULL OR msg_t <> 'VARCHAR' THEN 'missing_message'
+              WHEN ts IS NULL THEN 'bad_ts' END AS reason
+  FROM s),
+events AS (SELECT seq, arrival_ts, id, user_id, message, ts FROM parsed WHERE reason IS NULL)
+"""
+
+# Accepted events.
+EVENT_DECODE_SQL = f"WITH {PARSED_EVENTS_CTE} SELECT * FROM events"
+
+# Quarantined records with their reason.
+EVENT_REJECTS_SQL = f"WITH {PARSED_EVENTS_CTE} SELECT seq, payload, reason FROM parsed WHERE reason IS NOT NULL"
+
+# Events trailing the newest earlier event time by more than 5 seconds.
+LATE_EVENT_REPORT_SQL = f"""
+WITH {PARSED_EVENTS_CTE},
+m AS (SELECT seq, id, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_prior_ts
+      FROM events)
+SELECT seq, id, ts, max_prior_ts, (epoch_us(max_prior_ts) - epoch_us(ts)) / 1e6 AS lateness_s
+FROM m WHERE max_prior_ts IS NOT NULL AND (epoch_us(max_prior_ts) - epoch_us(ts)) / 1e6 > 5
+"""
+
+# Ids seen with two or more distinct (user_id, message) contents.
+EVENT_ID_COLLISIONS_SQL = f"""
+WITH {PARSED_EVENTS_CTE}
+SELECT id, count(*) AS record_count, count(DISTINCT (user_id, message)) AS distinct_contents,
+       min(seq) AS first_seq, max(seq) AS last_seq
+FROM events GROUP BY id HAVING count(DISTINCT (user_id, message)) >= 2
+"""
+
+# Online features of every accepted event.
+STREAM_FEATURES_SQL = f"""
+WITH {PARSED_EVENTS_CTE}
+SELECT seq, 'comment:' || id AS feature_key, message AS comment_text,
+       CAST(length(message) AS INTEGER) AS comment_length,
+       {unicode_uppercase_ratio_sql("message")} AS uppercase_ratio,
+       CAST(length(message) - length(replace(message, '!', '')) AS INTEGER) AS exclamation_count,
+       CAST(contains(lower(message), 'stupid') AS INTEGER) AS toxic_word_count
+FROM events
+"""
+
+# The store after the whole topic: per key, the features of the highest seq.
+ONLINE_FEATURE_STREAM_SQL = f"""
+SELECT DISTINCT ON (feature_key) feature_key, comment_text, comment_length, uppercase_ratio,
+       exclamation_count, toxic_word_count
+FROM ({STREAM_FEATURES_SQL}) AS f ORDER BY feature_key, seq DESC
+"""
+
+# Each request with its stored text, or a miss.
+FEATURE_LOOKUP_SQL = f"""
+WITH store AS ({ONLINE_FEATURE_STREAM_SQL})
+SELECT request_id, received_at, store.feature_key IS NOT NULL AS found, store.comment_text
+FROM api_requests LEFT JOIN store ON store.feature_key = 'comment:' || request_id
+"""
+
+
 def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.read_topic_stream(spark, data_dir, TOPIC_FILE)
 

@@ -30,11 +30,18 @@ FROM raw_comments
 # Unicode Uppercase property: letters Lu plus Other_Uppercase (Roman numerals
 # U+2160-216F, circled capitals U+24B6-24CF, squared and negative capitals
 # U+1F130-1F149, U+1F150-1F169, U+1F170-1F189).
-UPPERCASE_RATIO_UNICODE_SQL = r"""
-SELECT id, (length(comment_text) - length(regexp_replace(comment_text,
-           '[\p{Lu}\x{2160}-\x{216F}\x{24B6}-\x{24CF}\x{1F130}-\x{1F149}\x{1F150}-\x{1F169}\x{1F170}-\x{1F189}]',
-           '', 'g'))) / greatest(length(comment_text), 1) AS uppercase_ratio
-FROM raw_comments
+UNICODE_UPPERCASE_CLASS = (r"[\p{Lu}\x{2160}-\x{216F}\x{24B6}-\x{24CF}\x{1F130}-\x{1F149}"
+                           r"\x{1F150}-\x{1F169}\x{1F170}-\x{1F189}]")
+
+
+def unicode_uppercase_ratio_sql(col: str) -> str:
+    """DuckDB expression of the Unicode uppercase ratio of ``col``."""
+    return (f"(length({col}) - length(regexp_replace({col}, '{UNICODE_UPPERCASE_CLASS}', '', 'g')))"
+            f" / greatest(length({col}), 1)")
+
+
+UPPERCASE_RATIO_UNICODE_SQL = f"""
+SELECT id, {unicode_uppercase_ratio_sql("comment_text")} AS uppercase_ratio FROM raw_comments
 """
 
 # Watched-word flag.

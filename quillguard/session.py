@@ -65,3 +65,17 @@ def materialize(df):
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """Spread rows over the cluster's cores when the input has fewer partitions.
+
+    CPU-heavy text steps on a table stored as a few large files would
+    otherwise run in a handful of tasks. A table already split into at least
+    ``defaultParallelism`` partitions, as any large input is, is returned
+    unchanged, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

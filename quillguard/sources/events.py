@@ -26,7 +26,7 @@ _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DEC
 
 
 def _member_type(v: Column, member: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{member}"))
+    return F.schema_of_variant(F.variant_get(v, f"$.{member}", "variant"))
 
 
 def _is_number(t: Column) -> Column:
