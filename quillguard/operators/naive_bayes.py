@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quillguard.functions import text as T
 from quillguard.functions.keys import row_key
 from quillguard.operators.joins import lookup_join
-from quillguard.session import materialize, spread
+from quillguard.session import spread
 
 KEY = "_doc"
 
@@ -122,27 +122,46 @@ class NaiveBayesModel:
             F.col("c.label").alias("label"), "term", F.col("c.weight_sum").alias("weight_sum"),
             F.col("c.log_prob").alias("log_prob"))
 
-    def score(self, docs: DataFrame, text: str | Column, key: str | None = None) -> DataFrame:
+    def document_scores(self, doc_terms: DataFrame, key: str) -> DataFrame:
+        """(key, _ss, _sl) for documents with at least one known term.
+
+        ``doc_terms`` is (key, term, tf). Sums are partial aggregations, so
+        only about one row per document and task reaches the shuffle.
+        """
+        lookup = self.terms.select("term", "doc_freq", "idf",
+                                   (F.col("log_prob_1") - F.col("log_prob_0")).alias("log_ratio"))
+        joined = lookup_join(doc_terms.select(key, "term", "tf"), lookup, "term", hot=_hot(self.n_docs),
+                             salt_source=F.col(key), lookup_rows=self.vocab_size)
+        x = F.col("tf") * F.col("idf")
+        return joined.groupBy(key).agg(F.sum(x * x).alias("_ss"), F.sum(x * F.col("log_ratio")).alias("_sl"))
+
+    def attach_scores(self, docs: DataFrame, per_doc: DataFrame, key: str) -> DataFrame:
+        """Add z, probability and prediction to ``docs`` from per-document sums.
+
+        A left join, so a document with no known term keeps the prior.
+        """
+        z = F.lit(self.log_prior_ratio) + F.coalesce(F.col("_sl") / F.sqrt(F.col("_ss")), F.lit(0.0))
+        out = docs.join(per_doc, key, "left").withColumn("z", z)
+        return (out.withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("z"))))
+                .withColumn("prediction", (F.col("z") > 0).cast("int"))
+                .drop("_ss", "_sl"))
+
+    def score(self, docs: DataFrame, text: str | Column, key: str | None = None,
+              persist: bool = True) -> DataFrame:
         """Add ``z``, ``probability`` and ``prediction`` to every row of ``docs``.
 
         ``key`` must identify rows uniquely; without it a row hash of all
         columns is used (rows must then be distinct). Only the key and the
         terms are shuffled; the rows themselves meet their scores in one join.
+        The rows are read twice, so they are persisted unless ``persist`` is
+        off (for input that is already held, such as a micro-batch).
         """
         text_col = F.col(text) if isinstance(text, str) else text
         keyed = docs.withColumn(KEY, F.col(key) if key else _all_columns_key(docs))
+        if persist:
+            keyed = keyed.persist()
         dt = document_terms(keyed, KEY, text_col, normalized=not self.normalize_text)
-        lookup = self.terms.select("term", "doc_freq", "idf",
-                                   (F.col("log_prob_1") - F.col("log_prob_0")).alias("log_ratio"))
-        joined = lookup_join(dt, lookup, "term", hot=_hot(self.n_docs), salt_source=F.col(KEY),
-                             lookup_rows=self.vocab_size)
-        x = F.col("tf") * F.col("idf")
-        per_doc = joined.groupBy(KEY).agg(F.sum(x * x).alias("_ss"), F.sum(x * F.col("log_ratio")).alias("_sl"))
-        z = F.lit(self.log_prior_ratio) + F.coalesce(F.col("_sl") / F.sqrt(F.col("_ss")), F.lit(0.0))
-        out = keyed.join(per_doc, KEY, "left").withColumn("z", z)
-        return (out.withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("z"))))
-                .withColumn("prediction", (F.col("z") > 0).cast("int"))
-                .drop(KEY, "_ss", "_sl"))
+        return self.attach_scores(keyed, self.document_scores(dt, KEY), KEY).drop(KEY)
 
     def save(self, path: str) -> None:
         """Write the term table, class table and metadata under ``path``."""
@@ -165,34 +184,22 @@ def _all_columns_key(docs: DataFrame) -> Column:
     return row_key(*docs.columns)
 
 
-def fit_naive_bayes(train: DataFrame, text: str = "comment_text", label: str = "label",
-                    normalize_text: bool = True, persist: bool = True) -> NaiveBayesModel:
-    """Fit the vocabulary, IDF and class-conditional term weights.
+def fit_from_terms(doc_terms: DataFrame, n_docs: int, n1: int, key: str = KEY, label: str = "_label",
+                   normalize_text: bool = True) -> NaiveBayesModel:
+    """Fit from a document-term table (key, label, term, tf) of ``n_docs``
+    training documents, ``n1`` of them labelled 1 (token-less ones counted).
 
-    ``train`` rows must be distinct in (text, label, other columns); a row
-    hash keys the documents. The term table is checkpointed when ``persist``
-    so that scoring does not re-tokenise the training set.
+    The table is read three times (vocabulary, weights, class sums); the
+    caller should persist it.
     """
-    docs = train.select(_all_columns_key(train).alias(KEY), F.col(text).alias("_text"),
-                        F.col(label).cast("int").alias("_label"))
-    counts = docs.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("_label"), F.lit(0)).alias("n1")).first()
-    n_docs, n1 = int(counts.n), int(counts.n1)
-    n0 = n_docs - n1
-    dt = document_terms(docs, KEY, F.col("_text"), carry=["_label"], normalized=not normalize_text)
-    if persist:
-        dt = materialize(dt)
-    vocab = fit_vocabulary(dt, n_docs)
-    if persist:
-        vocab = materialize(vocab)
+    vocab = fit_vocabulary(doc_terms, n_docs).persist()
     vocab_rows = vocab.count()
-    weighted = weigh_terms(dt, vocab, KEY, n_docs, vocab_rows)
+    weighted = weigh_terms(doc_terms, vocab, key, n_docs, vocab_rows)
     sums = weighted.groupBy("term").agg(
         F.max("doc_freq").alias("doc_freq"), F.max("idf").alias("idf"),
-        F.coalesce(F.sum(F.when(F.col("_label") == 0, F.col("weight"))), F.lit(0.0)).alias("weight_sum_0"),
-        F.coalesce(F.sum(F.when(F.col("_label") == 1, F.col("weight"))), F.lit(0.0)).alias("weight_sum_1"),
-    )
-    if persist:
-        sums = materialize(sums)
+        F.coalesce(F.sum(F.when(F.col(label) == 0, F.col("weight"))), F.lit(0.0)).alias("weight_sum_0"),
+        F.coalesce(F.sum(F.when(F.col(label) == 1, F.col("weight"))), F.lit(0.0)).alias("weight_sum_1"),
+    ).persist()
     totals = sums.agg(F.coalesce(F.sum("weight_sum_0"), F.lit(0.0)).alias("t0"),
                       F.coalesce(F.sum("weight_sum_1"), F.lit(0.0)).alias("t1")).first()
     v = vocab_rows
@@ -201,4 +208,19 @@ def fit_naive_bayes(train: DataFrame, text: str = "comment_text", label: str = "
         F.log((F.col("weight_sum_0") + 1.0) / F.lit(float(totals.t0) + v)).alias("log_prob_0"),
         F.log((F.col("weight_sum_1") + 1.0) / F.lit(float(totals.t1) + v)).alias("log_prob_1"),
     )
-    return NaiveBayesModel(terms, n_docs, n0, n1, v, normalize_text)
+    return NaiveBayesModel(terms, n_docs, n_docs - n1, n1, v, normalize_text)
+
+
+def fit_naive_bayes(train: DataFrame, text: str = "comment_text", label: str = "label",
+                    normalize_text: bool = True) -> NaiveBayesModel:
+    """Fit the vocabulary, IDF and class-conditional term weights.
+
+    ``train`` rows must be distinct; a row hash keys the documents. Each
+    text is tokenised once; the document-term table is persisted for the
+    three passes of the fit.
+    """
+    docs = train.select(_all_columns_key(train).alias(KEY), F.col(text).alias("_text"),
+                        F.col(label).cast("int").alias("_label")).persist()
+    counts = docs.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("_label"), F.lit(0)).alias("n1")).first()
+    dt = document_terms(docs, KEY, F.col("_text"), carry=["_label"], normalized=not normalize_text).persist()
+    return fit_from_terms(dt, int(counts.n), int(counts.n1), KEY, "_label", normalize_text)

@@ -58,8 +58,13 @@ def running_totals(df: DataFrame, range_value: Column, order: list[Column],
     sums = sums or {}
     maxes = maxes or {}
     partition = partition or []
+    # Read up to three times (count, cut points, totals): keep it.
+    df = df.persist()
     n = rows if rows is not None else df.count()
-    ranged = assign_ranges(df, range_value, range_count(n, rows_per_range))
+    # At least one range per core, so that the windows and everything
+    # downstream of them keep the cluster's parallelism on small inputs.
+    ranges = max(range_count(n, rows_per_range), min(df.sparkSession.sparkContext.defaultParallelism, MAX_RANGES))
+    ranged = assign_ranges(df, range_value, ranges if n > 1 else 1)
     for k, c in sums.items():
         ranged = ranged.withColumn(f"_s_{k}", c)
     for k, c in maxes.items():

@@ -93,6 +93,7 @@ def stratified_split(df: DataFrame, seed: int = 42, label: str = LABEL, text: st
     does not depend on row order or partitioning.
     """
     t_share, v_share = Fraction(test_share), Fraction(validation_share)
+    df = df.persist()
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
     for lab in labels:
         if counts.get(lab, 0) < 2:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from quillguard.functions.keys import row_key
 from quillguard.operators import curate, evaluate, registry, training
-from quillguard.operators.naive_bayes import NaiveBayesModel, document_terms, fit_naive_bayes, fit_vocabulary, weigh_terms
+from quillguard.operators.naive_bayes import (KEY, NaiveBayesModel, document_terms, fit_from_terms, fit_naive_bayes,
+                                              fit_vocabulary, weigh_terms)
 from quillguard.plans.common import table, work_folder
-from quillguard.session import materialize
 
 RAW = "raw_comments"
 REQUESTS = "api_requests"
@@ -168,7 +168,7 @@ def tfidf_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weights of each request message against the training vocabulary."""
-    vocab = materialize(tfidf_fit(spark, data_dir))
+    vocab = tfidf_fit(spark, data_dir).persist()
     n_docs = training_rows(spark, data_dir).count()
     requests = table(spark, data_dir, REQUESTS)
     keyed = requests.withColumn("_doc", row_key(*requests.columns))
@@ -220,35 +220,50 @@ def score_gold_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class SweepRun:
-    """One threshold's labelled split, model and validation scores."""
+    """One threshold's labelled split, document terms, model and validation scores."""
 
     threshold: float
     split: DataFrame
+    doc_terms: DataFrame
     model: NaiveBayesModel
     validation: DataFrame
+    sizes: dict
 
     def scored(self, part: str) -> DataFrame:
         if part == "validation":
             return self.validation
-        rows = self.split.filter(F.col("split") == part).select("comment_text", "toxicity", "label")
-        return self.model.score(rows, "comment_text")
+        return _score_part(self.model, self.split, self.doc_terms, part)
+
+
+def _score_part(model: NaiveBayesModel, split: DataFrame, doc_terms: DataFrame, part: str) -> DataFrame:
+    docs = split.filter(F.col("split") == part).select(KEY, "comment_text", "toxicity", "label")
+    per_doc = model.document_scores(doc_terms.filter(F.col("split") == part), KEY)
+    return model.attach_scores(docs, per_doc, KEY).drop(KEY)
 
 
 def run_threshold(frame: DataFrame, threshold: float, seed: int = 42) -> SweepRun:
-    """Relabel at ``threshold``, split, fit on train and score validation."""
-    split = materialize(training.stratified_split(training.label_binarize(frame, threshold), seed))
-    train = split.filter(F.col("split") == "train").select("comment_text", "toxicity", "label")
-    model = fit_naive_bayes(train)
-    val = split.filter(F.col("split") == "validation").select("comment_text", "toxicity", "label")
-    scored = materialize(model.score(val, "comment_text"))
-    return SweepRun(threshold, split, model, scored)
+    """Relabel at ``threshold``, split, fit on train and score validation.
+
+    The split's texts are tokenised once; the fit and every later score
+    read the same persisted document-term table.
+    """
+    split = training.stratified_split(training.label_binarize(frame, threshold), seed)
+    split = split.withColumn(KEY, row_key("comment_text", "toxicity")).persist()
+    sizes = {(r.split, r.label): r["count"] for r in split.groupBy("split", "label").count().collect()}
+    dt = document_terms(split, KEY, F.col("comment_text"), carry=["label", "split"]).persist()
+    n_train = sizes.get(("train", 0), 0) + sizes.get(("train", 1), 0)
+    train_terms = dt.filter(F.col("split") == "train").select(KEY, F.col("label").alias("_label"), "term", "tf")
+    model = fit_from_terms(train_terms, n_train, sizes.get(("train", 1), 0), KEY, "_label")
+    scored = _score_part(model, split, dt, "validation").persist()
+    return SweepRun(threshold, split, dt, model, scored,
+                    {p: sizes.get((p, 0), 0) + sizes.get((p, 1), 0) for p in ("train", "validation", "test")})
 
 
 def metrics(scored: DataFrame) -> dict[str, float | None]:
     """recall, f1, precision, roc_auc, avg_precision of one scored set."""
     prf = evaluate.precision_recall_f1(scored).first()
     points, p, n = evaluate.curve_summary(scored)
-    points = materialize(points)
+    points = points.persist()
     auc = evaluate.roc_auc(points, p, n).first().roc_auc
     ap = evaluate.average_precision(points, p).first().average_precision
     return {"recall": prf.recall, "f1": prf.f1, "precision": prf.precision, "roc_auc": auc, "avg_precision": ap}
@@ -268,7 +283,7 @@ def precision_recall_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _validation_points(spark: SparkSession, data_dir: str):
     points, p, n = evaluate.curve_summary(validation_run(spark, data_dir).validation)
-    return materialize(points), p, n
+    return points.persist(), p, n
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,7 +327,7 @@ def sweep(frame: DataFrame, thresholds=DEFAULT_THRESHOLDS, seed: int = 42):
     runs, rows = [], []
     for t in thresholds:
         run = run_threshold(frame, t, seed)
-        sizes = {r.split: r["count"] for r in run.split.groupBy("split").count().collect()}
+        sizes = run.sizes
         m = metrics(run.validation)
         runs.append((run, m))
         rows.append((float(t), sizes.get("train", 0), sizes.get("validation", 0), sizes.get("test", 0),
@@ -347,11 +362,11 @@ TEST_EVAL_SCHEMA = ("label_threshold double, test_recall double, test_f1 double,
 
 def test_evaluation(run: SweepRun, folder: str) -> dict:
     """Score the run's own test rows with its model; save the test curves."""
-    scored = materialize(run.scored("test"))
+    scored = run.scored("test").persist()
     m = metrics(scored)
     cm = evaluate.confusion_counts(scored).first()
     points, p, n = evaluate.curve_summary(scored)
-    points = materialize(points)
+    points = points.persist()
     evaluate.roc_curve(points, p, n).write.mode("overwrite").parquet(f"{folder}/test_roc_curve")
     evaluate.pr_curve(points, p).write.mode("overwrite").parquet(f"{folder}/test_pr_curve")
     return {"label_threshold": run.threshold, **{f"test_{k}": v for k, v in m.items()},
@@ -396,7 +411,7 @@ def train_from_gold(spark: SparkSession, gold: DataFrame, stages: DataFrame, fol
     fails after logging them. Otherwise the best run is tested, logged as
     ``best_model_registration`` and its model stored as the next version.
     """
-    frame = materialize(training.training_clean(gold))
+    frame = training.training_clean(gold).persist()
     runs, _ = sweep(frame, thresholds)
     runs_path = f"{folder}/runs"
     for run, m in runs:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quillguard.functions import text as T
 from quillguard.plans.common import session_time_zone, table
+from quillguard.session import spread
 
 RAW = "raw_comments"
 REQUESTS = "api_requests"
@@ -56,6 +57,11 @@ FROM api_requests
 """
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids and texts, spread over the cores for the regular-expression steps."""
+    return spread(table(spark, data_dir, RAW).select("id", "comment_text"))
+
+
 def content_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, RAW).select("id", T.content_id("comment_text").alias("comment_id"))
 
@@ -69,7 +75,7 @@ def uppercase_ratio_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uppercase_ratio_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, RAW).select("id", T.uppercase_ratio_unicode("comment_text").alias("uppercase_ratio"))
+    return _texts(spark, data_dir).select("id", T.uppercase_ratio_unicode("comment_text").alias("uppercase_ratio"))
 
 
 def toxic_word_flag(spark: SparkSession, data_dir: str, word: str = T.DEFAULT_WATCHED_WORD) -> DataFrame:
@@ -77,11 +83,11 @@ def toxic_word_flag(spark: SparkSession, data_dir: str, word: str = T.DEFAULT_WA
 
 
 def text_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, RAW).select("id", T.text_normalize("comment_text").alias("normalized"))
+    return _texts(spark, data_dir).select("id", T.text_normalize("comment_text").alias("normalized"))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, RAW).select("id", T.tokenize("comment_text").alias("tokens"))
+    return _texts(spark, data_dir).select("id", T.tokenize("comment_text").alias("tokens"))
 
 
 def short_id(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
