@@ -105,3 +105,14 @@ def test_broadcast_and_salted_joins_agree(spark):
                                 broadcast_rows=1, salts=8).drop("is_hot").collect())
     assert sorted((r.k, r.v, r.w) for r in plain) == sorted((r.k, r.v, r.w) for r in salted)
     assert len(salted) == 2000
+
+
+def test_ml_estimator_wraps_the_model(spark):
+    from quillguard.operators.pipeline import NaiveBayesTextClassifier, TextNormalizer
+    train = spark.createDataFrame(DOCS, "comment_text string, label int")
+    fitted = NaiveBayesTextClassifier().fit(train)
+    _, _, score = _py_fit(DOCS)
+    for r in fitted.transform(train.select("comment_text")).collect():
+        assert r.probability == pytest.approx(score(r.comment_text), abs=1e-9)
+    norm = TextNormalizer().transform(spark.createDataFrame([("Don't  STOP 42!",)], "comment_text string")).first()
+    assert norm.normalized == "dont stop"
