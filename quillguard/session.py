@@ -61,12 +61,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/quillguard/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def spread(df):
     """Spread rows over the cluster's cores when the input has fewer partitions.
 
