@@ -126,8 +126,12 @@ def tokenize_normalized(normalized: Column | str) -> Column:
 
 
 def tokenize(text: Column | str) -> Column:
-    """Model terms of raw text: normalise, then split into terms."""
-    return tokenize_normalized(text_normalize(text))
+    """Model terms of raw text: the terms of its normalised form.
+
+    Collapsing and trimming white space cannot join or split a run of word
+    characters, so those two passes are skipped; the terms are the same.
+    """
+    return tokenize_normalized(strip_digits(strip_punctuation(text_lower(text))))
 
 
 def run_ends(sorted_tokens: Column | str) -> Column:
