@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quillguard.functions import text as T
 from quillguard.functions.keys import row_key
 from quillguard.operators.joins import lookup_join
-from quillguard.session import spread
+from quillguard.session import cut_lineage, spread
 
 KEY = "_doc"
 
@@ -192,14 +192,15 @@ def fit_from_terms(doc_terms: DataFrame, n_docs: int, n1: int, key: str = KEY, l
     The table is read three times (vocabulary, weights, class sums); the
     caller should persist it.
     """
-    vocab = fit_vocabulary(doc_terms, n_docs).persist()
+    vocab = cut_lineage(fit_vocabulary(doc_terms, n_docs))
     vocab_rows = vocab.count()
     weighted = weigh_terms(doc_terms, vocab, key, n_docs, vocab_rows)
     sums = weighted.groupBy("term").agg(
         F.max("doc_freq").alias("doc_freq"), F.max("idf").alias("idf"),
         F.coalesce(F.sum(F.when(F.col(label) == 0, F.col("weight"))), F.lit(0.0)).alias("weight_sum_0"),
         F.coalesce(F.sum(F.when(F.col(label) == 1, F.col("weight"))), F.lit(0.0)).alias("weight_sum_1"),
-    ).persist()
+    )
+    sums = cut_lineage(sums)
     totals = sums.agg(F.coalesce(F.sum("weight_sum_0"), F.lit(0.0)).alias("t0"),
                       F.coalesce(F.sum("weight_sum_1"), F.lit(0.0)).alias("t1")).first()
     v = vocab_rows
@@ -222,5 +223,5 @@ def fit_naive_bayes(train: DataFrame, text: str = "comment_text", label: str = "
     docs = train.select(_all_columns_key(train).alias(KEY), F.col(text).alias("_text"),
                         F.col(label).cast("int").alias("_label")).persist()
     counts = docs.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("_label"), F.lit(0)).alias("n1")).first()
-    dt = document_terms(docs, KEY, F.col("_text"), carry=["_label"], normalized=not normalize_text).persist()
+    dt = cut_lineage(document_terms(docs, KEY, F.col("_text"), carry=["_label"], normalized=not normalize_text))
     return fit_from_terms(dt, int(counts.n), int(counts.n1), KEY, "_label", normalize_text)

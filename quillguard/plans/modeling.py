@@ -18,6 +18,7 @@ from quillguard.operators import curate, evaluate, registry, training
 from quillguard.operators.naive_bayes import (KEY, NaiveBayesModel, document_terms, fit_from_terms, fit_naive_bayes,
                                               fit_vocabulary, weigh_terms)
 from quillguard.plans.common import table, work_folder
+from quillguard.session import cut_lineage
 
 RAW = "raw_comments"
 REQUESTS = "api_requests"
@@ -248,13 +249,13 @@ def run_threshold(frame: DataFrame, threshold: float, seed: int = 42) -> SweepRu
     read the same persisted document-term table.
     """
     split = training.stratified_split(training.label_binarize(frame, threshold), seed)
-    split = split.withColumn(KEY, row_key("comment_text", "toxicity")).persist()
+    split = cut_lineage(split.withColumn(KEY, row_key("comment_text", "toxicity")))
     sizes = {(r.split, r.label): r["count"] for r in split.groupBy("split", "label").count().collect()}
-    dt = document_terms(split, KEY, F.col("comment_text"), carry=["label", "split"]).persist()
+    dt = cut_lineage(document_terms(split, KEY, F.col("comment_text"), carry=["label", "split"]))
     n_train = sizes.get(("train", 0), 0) + sizes.get(("train", 1), 0)
     train_terms = dt.filter(F.col("split") == "train").select(KEY, F.col("label").alias("_label"), "term", "tf")
     model = fit_from_terms(train_terms, n_train, sizes.get(("train", 1), 0), KEY, "_label")
-    scored = _score_part(model, split, dt, "validation").persist()
+    scored = cut_lineage(_score_part(model, split, dt, "validation"))
     return SweepRun(threshold, split, dt, model, scored,
                     {p: sizes.get((p, 0), 0) + sizes.get((p, 1), 0) for p in ("train", "validation", "test")})
 
@@ -263,7 +264,7 @@ def metrics(scored: DataFrame) -> dict[str, float | None]:
     """recall, f1, precision, roc_auc, avg_precision of one scored set."""
     prf = evaluate.precision_recall_f1(scored).first()
     points, p, n = evaluate.curve_summary(scored)
-    points = points.persist()
+    points = cut_lineage(points)
     auc = evaluate.roc_auc(points, p, n).first().roc_auc
     ap = evaluate.average_precision(points, p).first().average_precision
     return {"recall": prf.recall, "f1": prf.f1, "precision": prf.precision, "roc_auc": auc, "avg_precision": ap}
@@ -283,7 +284,7 @@ def precision_recall_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _validation_points(spark: SparkSession, data_dir: str):
     points, p, n = evaluate.curve_summary(validation_run(spark, data_dir).validation)
-    return points.persist(), p, n
+    return cut_lineage(points), p, n
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,11 +363,11 @@ TEST_EVAL_SCHEMA = ("label_threshold double, test_recall double, test_f1 double,
 
 def test_evaluation(run: SweepRun, folder: str) -> dict:
     """Score the run's own test rows with its model; save the test curves."""
-    scored = run.scored("test").persist()
+    scored = cut_lineage(run.scored("test"))
     m = metrics(scored)
     cm = evaluate.confusion_counts(scored).first()
     points, p, n = evaluate.curve_summary(scored)
-    points = points.persist()
+    points = cut_lineage(points)
     evaluate.roc_curve(points, p, n).write.mode("overwrite").parquet(f"{folder}/test_roc_curve")
     evaluate.pr_curve(points, p).write.mode("overwrite").parquet(f"{folder}/test_pr_curve")
     return {"label_threshold": run.threshold, **{f"test_{k}": v for k, v in m.items()},
@@ -411,7 +412,7 @@ def train_from_gold(spark: SparkSession, gold: DataFrame, stages: DataFrame, fol
     fails after logging them. Otherwise the best run is tested, logged as
     ``best_model_registration`` and its model stored as the next version.
     """
-    frame = training.training_clean(gold).persist()
+    frame = cut_lineage(training.training_clean(gold))
     runs, _ = sweep(frame, thresholds)
     runs_path = f"{folder}/runs"
     for run, m in runs:

@@ -61,6 +61,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/quillguard/{job}/{uuid.uuid4().hex}"
 
 
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the files.
+
+    Used where a job's later steps reuse a result many times: the plan that
+    follows starts from the stored rows instead of carrying (and re-planning)
+    the whole lineage, and a lost executor costs a re-read, not a recompute.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def spread(df):
     """Spread rows over the cluster's cores when the input has fewer partitions.
 
