@@ -71,14 +71,25 @@ def next_version(stages: DataFrame, name: str) -> int:
 def save_model_version(model: NaiveBayesModel, registry: str, name: str, version: int,
                        stages_path: str) -> str:
     """Store a model under ``{registry}/{name}/version={version}`` (never
-    overwriting) and add a ``None`` stage entry for it."""
+    overwriting) and add a ``None`` stage entry for it. The entry's
+    change_id is its time in microseconds, so later changes sort after it."""
     path = f"{registry}/{name}/version={version}"
     model.save(path)
     spark = model.terms.sparkSession
     entry = spark.createDataFrame([(name, version, "None")], "model_name string, version int, stage string")
-    entry.withColumn("changed_at", F.current_timestamp()).write.mode("append").parquet(stages_path)
+    (entry.withColumn("changed_at", F.current_timestamp())
+     .withColumn("change_id", F.unix_micros(F.col("changed_at")))
+     .write.mode("append").parquet(stages_path))
     return path
 
 
 def load_model_version(spark: SparkSession, registry: str, name: str, version: int) -> NaiveBayesModel:
     return NaiveBayesModel.load(spark, f"{registry}/{name}/version={version}")
+
+
+def load_production_model(spark: SparkSession, stages: DataFrame, registry: str, name: str) -> NaiveBayesModel:
+    """Load the version of ``name`` currently in Production."""
+    row = production_versions(stages.filter(F.col("model_name") == name)).first()
+    if row is None:
+        raise LookupError(f"model {name} has no version in Production")
+    return load_model_version(spark, registry, name, int(row.version))

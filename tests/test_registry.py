@@ -31,3 +31,20 @@ def test_production_version_by_change_order(spark):
     out = sorted(tuple(r) for r in registry.production_versions(stages).collect())
     assert out == [("k", 4, T + dt.timedelta(days=1)), ("m", 2, T)]
     assert registry.next_version(stages, "m") == 3 and registry.next_version(stages, "new") == 1
+
+
+def test_saved_version_loads_through_its_stage(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from quillguard.operators.naive_bayes import fit_naive_bayes
+    train = spark.createDataFrame([("good good day", 0), ("good night", 0), ("bad day", 1)],
+                                  "comment_text string, label int")
+    model = fit_naive_bayes(train)
+    registry.save_model_version(model, f"{scratch}/models", "m", 1, f"{scratch}/stages")
+    stages = spark.read.parquet(f"{scratch}/stages")
+    assert [r.stage for r in stages.collect()] == ["None"]
+    promoted = stages.unionByName(stages.withColumn("stage", F.lit("Production"))
+                                  .withColumn("change_id", F.col("change_id") + 1))
+    loaded = registry.load_production_model(spark, promoted, f"{scratch}/models", "m")
+    q = spark.createDataFrame([("bad",)], "comment_text string")
+    assert loaded.score(q, "comment_text").first().probability == model.score(q, "comment_text").first().probability
