@@ -7,10 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-REPORT_SCHEMA = ("expectation string, column_name string, element_count bigint, "
-                 "unexpected_count bigint, success boolean")
-
-
 @dataclass(frozen=True)
 class Expectation:
     kind: str  # column_exists, not_null or unique

@@ -106,7 +106,8 @@ def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.read_topic_stream(spark, data_dir, TOPIC_FILE)
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
+    """Wait for a streaming query to finish and raise its failure, if any."""
     query.awaitTermination()
     if query.exception():
         raise query.exception()
@@ -123,7 +124,7 @@ def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic from its first record, decode it, quarantine bad records."""
     sinks = st.EventSinks(work_folder(spark, "event_decode"))
-    _run(st.start_decode(_topic_stream(spark, data_dir), sinks, time_zone=session_time_zone(spark)))
+    run_to_end(st.start_decode(_topic_stream(spark, data_dir), sinks, time_zone=session_time_zone(spark)))
     return st.read_batches(spark, sinks.events, st.DECODED_SCHEMA).drop("batch_id")
 
 
@@ -140,14 +141,14 @@ def event_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks = st.EventSinks(work_folder(spark, "stream_features"))
-    _run(st.start_stream_features(_topic_stream(spark, data_dir), sinks, time_zone=session_time_zone(spark)))
+    run_to_end(st.start_stream_features(_topic_stream(spark, data_dir), sinks, time_zone=session_time_zone(spark)))
     return st.read_batches(spark, sinks.features, st.FEATURE_ROW_SCHEMA).drop("batch_id")
 
 
 def online_feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the online feature job over the whole topic and return the store."""
     sinks = st.EventSinks(work_folder(spark, "online_features"))
-    _run(st.start_online_features(_topic_stream(spark, data_dir), sinks, time_zone=session_time_zone(spark)))
+    run_to_end(st.start_online_features(_topic_stream(spark, data_dir), sinks, time_zone=session_time_zone(spark)))
     return st.current_store(spark, sinks)
 
 
@@ -155,7 +156,7 @@ def stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every accepted event with the model, loaded once before the stream starts."""
     model = fit_on_training_rows(spark, data_dir)
     sinks = st.EventSinks(work_folder(spark, "stream_predict"))
-    _run(st.start_predict(_topic_stream(spark, data_dir), model, sinks, time_zone=session_time_zone(spark)))
+    run_to_end(st.start_predict(_topic_stream(spark, data_dir), model, sinks, time_zone=session_time_zone(spark)))
     return st.read_batches(spark, sinks.predictions, st.PREDICTION_SCHEMA).drop("batch_id")
 
 
