@@ -251,11 +251,12 @@ def run_threshold(frame: DataFrame, threshold: float, seed: int = 42) -> SweepRu
     split = training.stratified_split(training.label_binarize(frame, threshold), seed)
     split = cut_lineage(split.withColumn(KEY, row_key("comment_text", "toxicity")))
     sizes = {(r.split, r.label): r["count"] for r in split.groupBy("split", "label").count().collect()}
-    dt = cut_lineage(document_terms(split, KEY, F.col("comment_text"), carry=["label", "split"]))
+    # Short plan (it starts from the stored split): kept in memory, not rewritten.
+    dt = document_terms(split, KEY, F.col("comment_text"), carry=["label", "split"]).persist()
     n_train = sizes.get(("train", 0), 0) + sizes.get(("train", 1), 0)
     train_terms = dt.filter(F.col("split") == "train").select(KEY, F.col("label").alias("_label"), "term", "tf")
     model = fit_from_terms(train_terms, n_train, sizes.get(("train", 1), 0), KEY, "_label")
-    scored = cut_lineage(_score_part(model, split, dt, "validation"))
+    scored = _score_part(model, split, dt, "validation").persist()
     return SweepRun(threshold, split, dt, model, scored,
                     {p: sizes.get((p, 0), 0) + sizes.get((p, 1), 0) for p in ("train", "validation", "test")})
 
