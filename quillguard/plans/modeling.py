@@ -197,15 +197,32 @@ def nb_predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_requests(spark, data_dir).select("request_id", "received_at", "probability")
 
 
+def in_sample_terms(spark: SparkSession, data_dir: str, threshold: float = 0.5):
+    """Labelled training rows keyed by (text, score) and their document terms.
+
+    Fitting and scoring the same rows then tokenises each text once.
+    """
+    rows = cut_lineage(labelled_rows(spark, data_dir, threshold).withColumn(KEY, row_key("comment_text", "toxicity")))
+    counts = rows.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("n1")).first()
+    dt = document_terms(rows, KEY, F.col("comment_text"), carry=["label"]).persist()
+    return rows, dt, int(counts.n), int(counts.n1)
+
+
+def fit_in_sample(spark: SparkSession, data_dir: str, threshold: float = 0.5):
+    """The model fitted on all training rows, with those rows and their terms."""
+    rows, dt, n, n1 = in_sample_terms(spark, data_dir, threshold)
+    model = fit_from_terms(dt.select(KEY, F.col("label").alias("_label"), "term", "tf"), n, n1, KEY, "_label")
+    return model, rows, dt
+
+
 def text_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on raw training text, save, reload, and score the training rows in-sample."""
-    rows = labelled_rows(spark, data_dir)
-    model = fit_naive_bayes(rows.select("comment_text", "toxicity", "label"))
+    model, rows, dt = fit_in_sample(spark, data_dir)
     path = f"{work_folder(spark, 'text_model')}/model"
     model.save(path)
     reloaded = NaiveBayesModel.load(spark, path)
-    return reloaded.score(rows.select("comment_text", "toxicity"), "comment_text").select(
-        "comment_text", "toxicity", "prediction", "probability")
+    scored = reloaded.attach_scores(rows, reloaded.document_scores(dt, KEY), KEY)
+    return scored.select("comment_text", "toxicity", "prediction", "probability")
 
 
 def score_gold_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,9 +327,8 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area of in-sample probabilities over all training rows, from score ranges."""
-    rows = labelled_rows(spark, data_dir).select("comment_text", "toxicity", "label")
-    model = fit_naive_bayes(rows)
-    return evaluate.approx_roc_auc(model.score(rows, "comment_text"))
+    model, rows, dt = fit_in_sample(spark, data_dir)
+    return evaluate.approx_roc_auc(model.attach_scores(rows, model.document_scores(dt, KEY), KEY))
 
 
 SWEEP_SCHEMA = ("label_threshold double, train_rows bigint, validation_rows bigint, test_rows bigint, "
