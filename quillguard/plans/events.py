@@ -129,6 +129,7 @@ def event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records that cannot be decoded, with the first reason that applies."""
     return ev.event_rejects(table(spark, data_dir, TOPIC), session_time_zone(spark))
 
 
@@ -140,6 +141,7 @@ def event_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Online features of every accepted event, computed by a stream over the topic."""
     sinks = st.EventSinks(work_folder(spark, "stream_features"))
     run_to_end(st.start_stream_features(_topic_stream(spark, data_dir), sinks, time_zone=session_time_zone(spark)))
     return st.read_batches(spark, sinks.features, st.FEATURE_ROW_SCHEMA).drop("batch_id")
@@ -161,14 +163,17 @@ def stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted events of the whole topic, decoded in one batch."""
     return ev.decode_events(table(spark, data_dir, TOPIC), session_time_zone(spark))
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted events trailing the newest earlier event time by more than 5 s."""
     return serving.late_events(decoded_events(spark, data_dir))
 
 
 def event_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids seen with two or more different contents."""
     return serving.id_collisions(decoded_events(spark, data_dir))
 
 

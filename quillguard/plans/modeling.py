@@ -117,38 +117,47 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_rows(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Training rows with a 0/1 label at ``threshold``."""
     return training.label_binarize(training_rows(spark, data_dir), threshold)
 
 
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text and score of raw comments that have both, repeats kept."""
     return training.drop_missing(table(spark, data_dir, RAW))
 
 
 def training_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training frame: distinct (text, score) pairs with both present."""
     return training_rows(spark, data_dir)
 
 
 def label_binarize(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Training rows labelled 1 when the score reaches ``threshold``."""
     return labelled_rows(spark, data_dir, threshold)
 
 
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows per label, most frequent first."""
     return training.label_counts(labelled_rows(spark, data_dir))
 
 
 def label_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and interpolated quartiles of the labels."""
     return training.label_describe(labelled_rows(spark, data_dir))
 
 
 def approx_toxicity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of the training scores from a sketch, within a small rank error."""
     return training.approx_quartiles(training_rows(spark, data_dir))
 
 
 def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-free fingerprint and row count of the training texts."""
     return training.dataset_fingerprint(training_rows(spark, data_dir))
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Train, validation and test assignment of every training row, 64/16/20 per label."""
     return training.stratified_split(labelled_rows(spark, data_dir), seed)
 
 
@@ -190,10 +199,12 @@ def _score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted toxic label of every request message."""
     return _score_requests(spark, data_dir).select("request_id", "received_at", "prediction")
 
 
 def nb_predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxic probability of every request message."""
     return _score_requests(spark, data_dir).select("request_id", "received_at", "probability")
 
 
@@ -289,14 +300,17 @@ def metrics(scored: DataFrame) -> dict[str, float | None]:
 
 
 def validation_run(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> SweepRun:
+    """The split, model and validation scores at one label threshold."""
     return run_threshold(training_rows(spark, data_dir), threshold)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation rows by actual and predicted label, all four cells."""
     return evaluate.confusion_matrix(validation_run(spark, data_dir).validation)
 
 
 def precision_recall_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the toxic class on validation rows."""
     return evaluate.precision_recall_f1(validation_run(spark, data_dir).validation)
 
 
@@ -306,21 +320,25 @@ def _validation_points(spark: SparkSession, data_dir: str):
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points of the validation probabilities."""
     points, p, n = _validation_points(spark, data_dir)
     return evaluate.roc_curve(points, p, n)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the validation ROC curve."""
     points, p, n = _validation_points(spark, data_dir)
     return evaluate.roc_auc(points, p, n)
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision-recall points of the validation probabilities."""
     points, p, _ = _validation_points(spark, data_dir)
     return evaluate.pr_curve(points, p)
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step-wise average precision of the validation probabilities."""
     points, p, _ = _validation_points(spark, data_dir)
     return evaluate.average_precision(points, p)
 
@@ -354,6 +372,7 @@ def sweep(frame: DataFrame, thresholds=DEFAULT_THRESHOLDS, seed: int = 42):
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, thresholds=DEFAULT_THRESHOLDS) -> DataFrame:
+    """Split sizes and validation metrics for each label threshold."""
     _, rows = sweep(training_rows(spark, data_dir), thresholds)
     return spark.createDataFrame(rows, SWEEP_SCHEMA)
 
@@ -392,6 +411,7 @@ def test_evaluation(run: SweepRun, folder: str) -> dict:
 
 
 def best_model_test_eval(spark: SparkSession, data_dir: str, thresholds=DEFAULT_THRESHOLDS) -> DataFrame:
+    """Test metrics of the best sweep run's own model on its own test rows."""
     runs, _ = sweep(training_rows(spark, data_dir), thresholds)
     best, _ = pick_best(runs)
     r = test_evaluation(best, work_folder(spark, "best_model_test_eval"))
@@ -414,10 +434,12 @@ def model_save(spark: SparkSession, data_dir: str, name: str = DEFAULT_MODEL_NAM
 
 
 def model_load_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registered model, the version now in Production."""
     return registry.production_versions(table(spark, data_dir, STAGES))
 
 
 def best_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per logged experiment, the threshold run with the best validation recall above 0."""
     return registry.best_runs(table(spark, data_dir, "run_metrics_log"))
 
 
@@ -450,5 +472,6 @@ def train_from_gold(spark: SparkSession, gold: DataFrame, stages: DataFrame, fol
 
 
 def train_toxicity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole training job from raw comments through gold to a registered model."""
     gold = curate.gold_features(curate.silver_build(table(spark, data_dir, RAW)))
     return train_from_gold(spark, gold, table(spark, data_dir, STAGES), work_folder(spark, "training"))

@@ -63,30 +63,37 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def content_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SHA-256 content id of every raw comment's exact text."""
     return table(spark, data_dir, RAW).select("id", T.content_id("comment_text").alias("comment_id"))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch word count of every raw comment: spaces plus one."""
     return table(spark, data_dir, RAW).select("id", T.word_count("comment_text").alias("word_count"))
 
 
 def uppercase_ratio_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of ASCII capitals in every raw comment, as gold defines it."""
     return table(spark, data_dir, RAW).select("id", T.uppercase_ratio_ascii("comment_text").alias("uppercase_ratio"))
 
 
 def uppercase_ratio_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of Unicode upper-case characters in every raw comment, as the online job defines it."""
     return _texts(spark, data_dir).select("id", T.uppercase_ratio_unicode("comment_text").alias("uppercase_ratio"))
 
 
 def toxic_word_flag(spark: SparkSession, data_dir: str, word: str = T.DEFAULT_WATCHED_WORD) -> DataFrame:
+    """1 where a raw comment contains the watched word in any case, else 0."""
     return table(spark, data_dir, RAW).select("id", T.toxic_word_flag("comment_text", word).alias("toxic_word_count"))
 
 
 def text_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's normalised form of every raw comment."""
     return _texts(spark, data_dir).select("id", T.text_normalize("comment_text").alias("normalized"))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's terms of every raw comment."""
     return _texts(spark, data_dir).select("id", T.tokenize("comment_text").alias("tokens"))
 
 
@@ -96,6 +103,7 @@ def short_id(spark: SparkSession, data_dir: str, seed: int | None = None) -> Dat
 
 
 def event_time_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's arrival time as the UTC event-time text its event carries."""
     tz = session_time_zone(spark)
     return table(spark, data_dir, REQUESTS).select(
         "request_id", "received_at", T.event_time_text("received_at", tz).alias("ts_text"))
