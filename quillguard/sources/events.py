@@ -43,8 +43,9 @@ def parse_events(df: DataFrame, payload: str = "payload", time_zone: str = "UTC"
     a string and whose ts is ``yyyy-MM-dd HH:mm:ss[.SSS]``. Extra members are
     ignored.
     """
-    v = F.try_parse_json(F.col(payload))
-    parsed = df.withColumn("_v", v)
+    # A one-element explode_outer keeps filters on the result from being
+    # pushed below the parse, which would parse every payload twice.
+    parsed = df.select("*", F.explode_outer(F.array(F.try_parse_json(F.col(payload)))).alias("_v"))
     vv = F.col("_v")
     root_type = F.schema_of_variant(vv)
     id_type = _member_type(vv, "id")
