@@ -15,6 +15,7 @@ associatively, so a text's chunks combine pairwise in any grouping.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -28,7 +29,7 @@ VOCABULARY = "word_bpe_49k.json"
 CHUNK_CHARS = 1 << 16
 
 # Compiled transitions kept by a worker, and the longest word that is kept.
-MOST_WORDS = 400_000
+MOST_WORDS = 1_000_000
 LONGEST_WORD = 64
 
 _BLANKS = str.maketrans(dict.fromkeys("\t\n\r", " "))
@@ -39,33 +40,44 @@ def vocabulary_path(name: str = VOCABULARY) -> str:
 
 
 class WordIds(dict):
-    """Token ids of words, as little-endian 32-bit numbers, compiled on first use."""
+    """Token ids of words, as little-endian 32-bit numbers, compiled on first use.
+
+    The end of a sentence and capital letters are transitions of their own, so
+    that the vocabulary is asked once for "word", "Word" and "word.".
+    """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        super().__init__({"": self.value([])})
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
     @staticmethod
     def value(ids: list[int]) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in ids)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, word: str) -> bytes | int:
+        lower = word.lower() if word.isascii() else word
+        if "<" in word:  # may hold a special token, which is looked for before case is dropped
+            found = self.value(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        elif lower != word:
+            found = self[lower]
+        elif word[-1:] in (".", ",") and word[-2:-1].isalnum():
+            found = self[word[:-1]] + self[word[-1]]
+        else:
+            found = self.value(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        if len(word) <= LONGEST_WORD:
+            if len(self) >= MOST_WORDS:
+                self.clear()
+            self[word] = found
+        return found
 
     def of(self, words: list[str]) -> Iterator:
         """The values of ``words``, in order."""
-        missing = list(set(words).difference(self))
-        if not missing:
-            return map(self.__getitem__, words)
-        if len(self) + len(missing) > MOST_WORDS:
-            self.clear()
-            missing = list(set(words))
-        found = {w: self.value(e.ids) for w, e in zip(
-            missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False))}
-        self.update((w, v) for w, v in found.items() if len(w) <= LONGEST_WORD)
-        return (found[w] if w in found else self[w] for w in words)
+        return map(self.__getitem__, words)
 
 
 class WordCounts(WordIds):
