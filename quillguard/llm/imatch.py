@@ -3,9 +3,13 @@
 Only terms whose inverse document frequency lies in a band count: frequent
 terms say little, and rare ones are often typing errors or names. The lexicon
 of such terms is split at random into subsets, and a document gets one hash
-per subset, over its sorted distinct terms that lie in it. An edit changes the
+per subset, over its distinct terms that lie in it. An edit changes the
 hashes of the subsets that it touches and leaves the others alone, so the
 share of equal hashes tells how alike two documents are.
+
+A subset's hash combines the hashes of its terms by exclusive or. Like a hash
+of the sorted terms it depends on the set alone, but it needs no list of a
+document's terms, only one number per subset.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ MOST_IDF = 7.6
 
 # Subsets that split the lexicon, then subsets that split ever sparser samples
 # of it: long documents have hashes that few of their terms decide, too.
-SUBSETS = 24
+SUBSETS = 16
 SAMPLES = (0, 3, 6, 9)
 
 HASH_DIGITS = 4
@@ -59,26 +63,23 @@ def fingerprints(rows: DataFrame, keys: list[str], lexicon: DataFrame) -> DataFr
     terms = rows.select(*keys, F.explode_outer(term_hashes(F.col("text"))).alias("term"))
     # The lexicon's size is bounded by its band.
     known = F.broadcast(lexicon.select("term", F.lit(True).alias("known")))
-    grouped = terms.join(known, "term", "left").groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.when(F.col("known"), F.col("term")))).alias("terms"),
-        F.bit_xor("term").alias("all_terms"))
-    every = F.when(F.col("all_terms").isNull(), NO_TERM).otherwise(
-        F.right(F.hex(F.xxhash64("all_terms")), F.lit(HASH_DIGITS)))
-    return grouped.select(*keys, F.when(F.size("terms") > 0, _subset_hashes(F.col("terms")))
-                          .otherwise(F.repeat(every, F.lit(len(SAMPLES) * SUBSETS))).alias("fingerprint"))
-
-
-def _subset_hashes(terms: Column) -> Column:
-    hashes = []
-    for bits in SAMPLES:
-        sample = terms if not bits else F.filter(terms, lambda t: F.shiftrightunsigned(t, 64 - bits) == 0)
-        hashes.append(F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda s: _subset_hash(sample, s)))
-    return F.array_join(F.flatten(F.array(*hashes)), "")
-
-
-def _subset_hash(terms: Column, subset: Column) -> Column:
-    inside = F.filter(terms, lambda t: F.pmod(F.shiftright(t, 16), F.lit(SUBSETS)) == subset)
-    return F.when(F.size(inside) == 0, NO_TERM).otherwise(F.right(F.hex(F.xxhash64(inside)), F.lit(HASH_DIGITS)))
+    mark, subset = F.xxhash64("term"), F.pmod(F.shiftright("term", 16), F.lit(SUBSETS))
+    hashes = [F.bit_xor(F.when(F.col("known") & (subset == s) & _sampled(bits), mark)).alias(f"_{bits}_{s}")
+              for bits in SAMPLES for s in range(SUBSETS)]
+    found = terms.join(known, "term", "left").groupBy(*keys).agg(
+        F.count_if("known").alias("_known"), F.bit_xor(mark).alias("_all"), *hashes)
+    subsets = F.concat(*(_digits(f"_{bits}_{s}") for bits in SAMPLES for s in range(SUBSETS)))
+    return found.select(*keys, F.when(F.col("_known") > 0, subsets).otherwise(
+        F.repeat(_digits("_all"), F.lit(len(hashes)))).alias("fingerprint"))
+
+
+def _sampled(bits: int) -> Column:
+    """Whether a term is in the sample that keeps one in 2 ** bits."""
+    return F.shiftrightunsigned("term", 64 - bits) == 0 if bits else F.lit(True)
+
+
+def _digits(column: str) -> Column:
+    return F.coalesce(F.lpad(F.hex(F.shiftrightunsigned(column, 64 - 4 * HASH_DIGITS)), HASH_DIGITS, "0"), F.lit(NO_TERM))
 
 
 def likeness(a: Column, b: Column) -> Column:
