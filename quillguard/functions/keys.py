@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Without a format, times are written to the millisecond only.
+TO_THE_MICROSECOND = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                      "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def row_key(*cols: str | Column) -> Column:
     """A 16-byte MD5 of the given columns' JSON: unique for distinct rows in practice.
 
@@ -13,4 +18,4 @@ def row_key(*cols: str | Column) -> Column:
     billions of rows, where a 64-bit hash would already collide.
     """
     parts = [F.col(c) if isinstance(c, str) else c for c in cols]
-    return F.unhex(F.md5(F.to_json(F.struct(*parts))))
+    return F.unhex(F.md5(F.to_json(F.struct(*parts), TO_THE_MICROSECOND)))

@@ -45,7 +45,12 @@ def parse_events(df: DataFrame, payload: str = "payload", time_zone: str = "UTC"
     """
     # A one-element explode_outer keeps filters on the result from being
     # pushed below the parse, which would parse every payload twice.
-    parsed = df.select("*", F.explode_outer(F.array(F.try_parse_json(F.col(payload)))).alias("_v"))
+    # The parser stops at the end of the first value. As the only element of an
+    # array, a payload followed by other text or a second object does not parse.
+    whole = F.try_parse_json(F.when(F.rtrim(F.col(payload)).endswith("}"), F.concat(F.lit("["), payload, F.lit("]"))))
+    parsed = (df.select("*", F.explode_outer(F.array(whole)).alias("_a"))
+              .withColumn("_v", F.when(F.variant_get("_a", "$[1]", "variant").isNull(),
+                                       F.variant_get("_a", "$[0]", "variant"))))
     vv = F.col("_v")
     root_type = F.schema_of_variant(vv)
     id_type = _member_type(vv, "id")
@@ -59,12 +64,14 @@ def parse_events(df: DataFrame, payload: str = "payload", time_zone: str = "UTC"
               .when(ts.isNull(), F.lit("bad_ts")))
     return parsed.select(
         "*",
-        F.variant_get(vv, "$.id", "string").alias("id"),
+        # Numbers beyond 38 digits are parsed as doubles; the text still has their digits.
+        F.when(id_type == "DOUBLE", F.get_json_object(payload, "$.id"))
+        .otherwise(F.variant_get(vv, "$.id", "string")).alias("id"),
         F.variant_get(vv, "$.user_id", "string").alias("user_id"),
         F.variant_get(vv, "$.message", "string").alias("message"),
         ts.alias("ts"),
         reason.alias("reason"),
-    ).drop("_v")
+    ).drop("_a", "_v")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

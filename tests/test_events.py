@@ -72,6 +72,24 @@ def test_stream_restart_adds_no_duplicates(spark, scratch):
     assert sorted(r.seq for r in rejects.collect()) == sorted(REASONS)
 
 
+def test_jobs_share_one_root_without_losing_rows(spark, scratch):
+    src, sinks = f"{scratch}/topic", st.EventSinks(f"{scratch}/out")
+    _write_topic(spark, PAYLOADS, src)
+    for start in (st.start_decode, st.start_online_features, st.start_stream_features):
+        start(ev.read_topic_stream(spark, src), sinks).awaitTermination()
+    assert sorted(r.seq for r in st.current_rejects(spark, sinks).collect()) == sorted(REASONS)
+    assert st.current_store(spark, sinks).count() == 2
+
+
+def test_payload_must_be_one_object(spark):
+    # Made-up payloads: text or a second object after the first, and an id of 44 digits.
+    good = '{"id": %s, "message": "m", "ts": "2026-03-01 00:00:00"}'
+    rows = [good % 1 + " x", good % 1 + good % 2, good % 1 + ", " + good % 2, good % ("9" * 44), " " + good % 7 + " "]
+    got = ev.parse_events(spark.createDataFrame(list(enumerate(rows)), "seq long, payload string")).orderBy("seq").collect()
+    assert [r.reason for r in got] == ["malformed_json"] * 3 + [None] * 2
+    assert [r.id for r in got[3:]] == ["9" * 44, "7"]
+
+
 def test_stream_equals_batch_decode(spark, scratch):
     src = f"{scratch}/topic"
     _write_topic(spark, PAYLOADS[:4], src)

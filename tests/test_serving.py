@@ -38,7 +38,7 @@ def test_timeouts(spark):
 
 def test_stream_timeouts_equal_batch(spark, scratch):
     reqs, writes = _requests(spark, REQ), _writes(spark, WR + [("tick", 100000)])
-    reqs.write.parquet(f"{scratch}/req")
+    _requests(spark, REQ + [("tick2", None, 100000)]).write.parquet(f"{scratch}/req")
     writes.write.parquet(f"{scratch}/wr")
     q = rs.start_request_timeouts(spark.readStream.schema(rs.REQUEST_SCHEMA).parquet(f"{scratch}/req"),
                                   spark.readStream.schema(rs.WRITE_SCHEMA).parquet(f"{scratch}/wr"),
@@ -49,6 +49,39 @@ def test_stream_timeouts_equal_batch(spark, scratch):
     assert streamed == batch
 
 
+def test_timeouts_wait_for_the_slower_input(spark, scratch):
+    """Writes that run far ahead, and a restart in between, lose no request."""
+    ids = [f"q{i}" for i in range(12)]
+    late = [(name, None, 30 * i) for i, name in enumerate(ids)]
+    written = [(name, 30 * i + 2) for i, name in enumerate(ids)] + [("tick", 100000)]
+    _writes(spark, written).write.parquet(f"{scratch}/wr")
+
+    def run():
+        rs.start_request_timeouts(
+            spark.readStream.schema(rs.REQUEST_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/req"),
+            spark.readStream.schema(rs.WRITE_SCHEMA).parquet(f"{scratch}/wr"),
+            f"{scratch}/out", delay="5 seconds").awaitTermination()
+
+    _requests(spark, late[:6]).coalesce(1).write.parquet(f"{scratch}/req")
+    run()
+    _requests(spark, [*late[6:], ("tick2", None, 100000)]).coalesce(1).write.mode("append").parquet(f"{scratch}/req")
+    # After a restart an input holds the watermark back until it has a new row.
+    _writes(spark, [("tick", 100001)]).coalesce(1).write.mode("append").parquet(f"{scratch}/wr")
+    run()
+    got = sorted(map(tuple, rs.resolved_requests(spark, f"{scratch}/out").collect()))
+    assert len(got) == 12
+    assert got == sorted(map(tuple, serving.request_timeouts(_requests(spark, late), _writes(spark, written)).collect()))
+
+
+def test_late_requests_are_counted(spark, scratch):
+    for start in (1000, 0):  # the older file arrives last
+        _requests(spark, [(f"r{start + i}", None, start + i) for i in range(5)]).coalesce(1).write.mode(
+            "append").parquet(f"{scratch}/req")
+        rs.start_windowed_counts(spark.readStream.schema(rs.REQUEST_SCHEMA).parquet(f"{scratch}/req"),
+                                 f"{scratch}/w").awaitTermination()
+    assert sum(r.request_count for r in rs.current_windows(spark, f"{scratch}/w").collect()) == 10
+
+
 def test_windowed_counts_with_running_total(spark, scratch):
     rows = [(f"r{i}", None, s) for i, s in enumerate([0, 3, 14.9, 15, 44, 60])]
     _requests(spark, rows).write.parquet(f"{scratch}/req")
