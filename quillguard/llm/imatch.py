@@ -67,7 +67,7 @@ def fingerprints(rows: DataFrame, keys: list[str], lexicon: DataFrame) -> DataFr
     hashes = [F.bit_xor(F.when(F.col("known") & (subset == s) & _sampled(bits), mark)).alias(f"_{bits}_{s}")
               for bits in SAMPLES for s in range(SUBSETS)]
     found = terms.join(known, "term", "left").groupBy(*keys).agg(
-        F.count_if("known").alias("_known"), F.bit_xor(mark).alias("_all"), *hashes)
+        F.count_if("known").alias("_known"), F.bit_xor(F.when(F.col("term").isNotNull(), mark)).alias("_all"), *hashes)
     subsets = F.concat(*(_digits(f"_{bits}_{s}") for bits in SAMPLES for s in range(SUBSETS)))
     return found.select(*keys, F.when(F.col("_known") > 0, subsets).otherwise(
         F.repeat(_digits("_all"), F.lit(len(hashes)))).alias("fingerprint"))
