@@ -29,7 +29,7 @@ VOCABULARY = "word_bpe_49k.json"
 CHUNK_CHARS = 1 << 16
 
 # Compiled transitions kept by a worker, and the longest word that is kept.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 1_500_000
 LONGEST_WORD = 64
 
 _BLANKS = str.maketrans(dict.fromkeys("\t\n\r", " "))
