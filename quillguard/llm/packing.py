@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillguard.llm.common import stored, table
-from quillguard.llm.tokens import WordIds, split_words, vocabulary_path
+from quillguard.llm.tokens import WordIds, compiled, split_words, vocabulary_path
 
 WINDOW = 2048
 END_ID = 1
@@ -41,7 +41,7 @@ def cut_documents(documents: DataFrame, path: str, window: int = WINDOW, with_id
     end, width = END_ID.to_bytes(4, "little"), 4 * window
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, piece = WordIds(path), TaskContext.get().partitionId() << 36
+        known, piece = compiled(WordIds, path), TaskContext.get().partitionId() << 36
         for batch in filter(len, batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):

@@ -14,6 +14,7 @@ associatively, so a text's chunks combine pairwise in any grouping.
 
 from __future__ import annotations
 
+import functools
 import os
 import struct
 from collections.abc import Iterable, Iterator
@@ -88,6 +89,12 @@ class WordCounts(WordIds):
         return len(ids)
 
 
+@functools.cache
+def compiled(kind: type[WordIds], path: str) -> WordIds:
+    """The transitions of a vocabulary, kept by a Python worker for all its tasks."""
+    return kind(path)
+
+
 def split_words(text: str) -> list[str]:
     """The text between blanks; some of it may be empty."""
     return text.translate(_BLANKS).split(" ") if "\t" in text or "\r" in text else text.replace("\n", " ").split(" ")
@@ -135,7 +142,7 @@ def token_counts(documents: DataFrame, path: str, limit: int = 2048) -> DataFram
     vocabulary that drops white space and must be readable on every executor.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = WordCounts(path)
+        counts = compiled(WordCounts, path)
         for batch in batches:
             tokens = pa.array([count_tokens(t.as_py(), counts) for t in batch["text"]], pa.int64())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], tokens],
