@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quillguard.operators.naive_bayes import NaiveBayesModel
 
 RUN_LOG_SCHEMA = "run_name string, entry_key string, kind string, metric_value double, param_value string"
+STAGE_SCHEMA = (StructType().add("model_name", "string").add("version", "integer").add("stage", "string")
+                .add("changed_at", "timestamp").add("change_id", "long"))
 
 
 def run_entries(spark: SparkSession, run_name: str, params: dict[str, str], metrics: dict[str, float | None]) -> DataFrame:
@@ -68,18 +72,37 @@ def next_version(stages: DataFrame, name: str) -> int:
     return int(row.v or 0) + 1
 
 
+def record_stage(spark: SparkSession, name: str, version: int, stage: str, stages_path: str) -> None:
+    """Append a stage change; earlier entries stay as they were.
+
+    The entry's change_id is its time in microseconds, so later changes sort
+    after it.
+    """
+    entry = spark.createDataFrame([(name, version, stage)], "model_name string, version int, stage string")
+    (entry.withColumn("changed_at", F.current_timestamp())
+     .withColumn("change_id", F.unix_micros(F.col("changed_at")))
+     .write.mode("append").parquet(stages_path))
+
+
+def stage_history(imported: DataFrame, stages_path: str) -> DataFrame:
+    """An imported stage history followed by the changes recorded at ``stages_path``, if there are any."""
+    past = imported.select([F.col(c.name).cast(c.dataType) for c in STAGE_SCHEMA])
+    try:
+        recorded = imported.sparkSession.read.schema(STAGE_SCHEMA).parquet(stages_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return past
+    return past.unionByName(recorded)
+
+
 def save_model_version(model: NaiveBayesModel, registry: str, name: str, version: int,
                        stages_path: str) -> str:
     """Store a model under ``{registry}/{name}/version={version}`` (never
-    overwriting) and add a ``None`` stage entry for it. The entry's
-    change_id is its time in microseconds, so later changes sort after it."""
+    overwriting) and add a ``None`` stage entry for it."""
     path = f"{registry}/{name}/version={version}"
     model.save(path)
-    spark = model.terms.sparkSession
-    entry = spark.createDataFrame([(name, version, "None")], "model_name string, version int, stage string")
-    (entry.withColumn("changed_at", F.current_timestamp())
-     .withColumn("change_id", F.unix_micros(F.col("changed_at")))
-     .write.mode("append").parquet(stages_path))
+    record_stage(model.terms.sparkSession, name, version, "None", stages_path)
     return path
 
 

@@ -96,15 +96,20 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(silver, "silver.comments", f"{work_folder(spark, 'silver')}/comments")
 
 
-def silver_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_validation(spark: SparkSession, data_dir: str, raise_on_failure: bool = False) -> DataFrame:
     """Run the silver suite and return the saved report.
 
-    The report is stored before any failure is decided; ``curate_comments``
-    shows how a failed expectation marks the run as failed.
+    With ``raise_on_failure`` the job fails if any expectation does, after the
+    report is stored.
     """
     silver = silver_build(spark, data_dir)
     report = quality.validation_report(silver)
-    return replace_table(report, "silver.validation_report", f"{work_folder(spark, 'validation')}/report")
+    path = f"{work_folder(spark, 'validation')}/report"
+    report = replace_table(report, "silver.validation_report", path)
+    failed = quality.failed_expectations(report) if raise_on_failure else []
+    if failed:
+        raise quality.ValidationFailed(failed, path)
+    return report
 
 
 def gold_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -421,12 +421,15 @@ def best_model_test_eval(spark: SparkSession, data_dir: str, thresholds=DEFAULT_
 
 
 def model_save(spark: SparkSession, data_dir: str, name: str = DEFAULT_MODEL_NAME,
-               thresholds=DEFAULT_THRESHOLDS) -> DataFrame:
-    """Register the best run's model as the next version of ``name`` and read it back."""
+               thresholds=DEFAULT_THRESHOLDS, folder: str | None = None) -> DataFrame:
+    """Register the best run's model as the next version of ``name`` and read it back.
+
+    ``folder`` holds the registry; pass the same one again to add to it.
+    """
     runs, _ = sweep(training_rows(spark, data_dir), thresholds)
     best, _ = pick_best(runs)
-    version = registry.next_version(table(spark, data_dir, STAGES), name)
-    folder = work_folder(spark, "registry")
+    folder = folder or work_folder(spark, "registry")
+    version = registry.next_version(registry.stage_history(table(spark, data_dir, STAGES), f"{folder}/stages"), name)
     registry.save_model_version(best.model, f"{folder}/models", name, version, f"{folder}/stages")
     saved = registry.load_model_version(spark, f"{folder}/models", name, version)
     return saved.class_terms().select(F.lit(name).alias("model_name"), F.lit(version).cast("int").alias("version"),
@@ -450,6 +453,7 @@ def train_from_gold(spark: SparkSession, gold: DataFrame, stages: DataFrame, fol
     Threshold runs are logged first; when none has a recall above 0 the job
     fails after logging them. Otherwise the best run is tested, logged as
     ``best_model_registration`` and its model stored as the next version.
+    Runs, versions and stage changes are added to those already in ``folder``.
     """
     frame = cut_lineage(training.training_clean(gold))
     runs, _ = sweep(frame, thresholds)
@@ -466,12 +470,13 @@ def train_from_gold(spark: SparkSession, gold: DataFrame, stages: DataFrame, fol
         {"best_threshold": best.threshold, "dataset_row_count": fp.row_count, "dataset_hash": fp.fingerprint},
         {k: test[k] for k in ("test_recall", "test_f1", "test_precision", "test_roc_auc", "test_avg_precision")}),
         runs_path)
-    version = registry.next_version(stages, name)
+    version = registry.next_version(registry.stage_history(stages, f"{folder}/stages"), name)
     registry.save_model_version(best.model, f"{folder}/models", name, version, f"{folder}/stages")
     return spark.read.parquet(runs_path).select("run_name", "entry_key", "metric_value", "param_value")
 
 
-def train_toxicity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_toxicity_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The whole training job from raw comments through gold to a registered model."""
     gold = curate.gold_features(curate.silver_build(table(spark, data_dir, RAW)))
-    return train_from_gold(spark, gold, table(spark, data_dir, STAGES), work_folder(spark, "training"))
+    return train_from_gold(spark, gold, table(spark, data_dir, STAGES),
+                           folder or work_folder(spark, "training"))
