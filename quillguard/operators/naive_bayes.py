@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quillguard.functions import text as T
 from quillguard.functions.keys import row_key
 from quillguard.operators.joins import lookup_join
-from quillguard.session import cut_lineage, spread
+from quillguard.session import cut_lineage
 
 KEY = "_doc"
 
@@ -39,11 +39,12 @@ def document_terms(docs: DataFrame, key: str, text: Column, carry: list[str] | N
                    normalized: bool = False) -> DataFrame:
     """(key, *carry, term, tf): one row per document and distinct term.
 
-    Terms are counted inside each row, so building the table needs no shuffle.
-    ``normalized`` says the text is already normalised.
+    Documents are partitioned by key before they are split into terms, so later
+    steps per document move no terms. ``normalized`` says the text is already
+    normalised.
     """
     tokens = T.tokenize_normalized(F.col("_text")) if normalized else T.tokenize(F.col("_text"))
-    narrow = spread(docs.select(key, *(carry or []), text.alias("_text")))
+    narrow = docs.select(key, *(carry or []), text.alias("_text")).repartition(key)
     base = narrow.select(key, *(carry or []), tokens.alias("_tokens"))
     counted = T.with_term_frequencies(base, F.col("_tokens"), "_tc")
     # explode_outer: a plain explode makes the optimizer infer a size filter
@@ -125,8 +126,7 @@ class NaiveBayesModel:
     def document_scores(self, doc_terms: DataFrame, key: str) -> DataFrame:
         """(key, _ss, _sl) for documents with at least one known term.
 
-        ``doc_terms`` is (key, term, tf). Sums are partial aggregations, so
-        only about one row per document and task reaches the shuffle.
+        ``doc_terms`` is (key, term, tf), in partitions by key.
         """
         lookup = self.terms.select("term", "doc_freq", "idf",
                                    (F.col("log_prob_1") - F.col("log_prob_0")).alias("log_ratio"))
@@ -146,20 +146,16 @@ class NaiveBayesModel:
                 .withColumn("prediction", (F.col("z") > 0).cast("int"))
                 .drop("_ss", "_sl"))
 
-    def score(self, docs: DataFrame, text: str | Column, key: str | None = None,
-              persist: bool = True) -> DataFrame:
+    def score(self, docs: DataFrame, text: str | Column, key: str | None = None) -> DataFrame:
         """Add ``z``, ``probability`` and ``prediction`` to every row of ``docs``.
 
         ``key`` must identify rows uniquely; without it a row hash of all
-        columns is used (rows must then be distinct). Only the key and the
-        terms are shuffled; the rows themselves meet their scores in one join.
-        The rows are read twice, so they are persisted unless ``persist`` is
-        off (for input that is already held, such as a micro-batch).
+        columns is used (rows must then be distinct). The rows are read twice,
+        once for their terms and once for the columns that the caller uses, so
+        store them first if they are costly to compute.
         """
         text_col = F.col(text) if isinstance(text, str) else text
         keyed = docs.withColumn(KEY, F.col(key) if key else _all_columns_key(docs))
-        if persist:
-            keyed = keyed.persist()
         dt = document_terms(keyed, KEY, text_col, normalized=not self.normalize_text)
         return self.attach_scores(keyed, self.document_scores(dt, KEY), KEY).drop(KEY)
 
@@ -189,8 +185,8 @@ def fit_from_terms(doc_terms: DataFrame, n_docs: int, n1: int, key: str = KEY, l
     """Fit from a document-term table (key, label, term, tf) of ``n_docs``
     training documents, ``n1`` of them labelled 1 (token-less ones counted).
 
-    The table is read three times (vocabulary, weights, class sums); the
-    caller should persist it.
+    The table is read twice (vocabulary, weights); the caller should persist
+    it. Nothing stays cached for the model that is returned.
     """
     vocab = fit_vocabulary(doc_terms, n_docs).persist()
     vocab_rows = vocab.count()
@@ -201,6 +197,7 @@ def fit_from_terms(doc_terms: DataFrame, n_docs: int, n1: int, key: str = KEY, l
         F.coalesce(F.sum(F.when(F.col(label) == 1, F.col("weight"))), F.lit(0.0)).alias("weight_sum_1"),
     )
     sums = cut_lineage(sums)
+    vocab.unpersist()
     totals = sums.agg(F.coalesce(F.sum("weight_sum_0"), F.lit(0.0)).alias("t0"),
                       F.coalesce(F.sum("weight_sum_1"), F.lit(0.0)).alias("t1")).first()
     v = vocab_rows
@@ -217,11 +214,14 @@ def fit_naive_bayes(train: DataFrame, text: str = "comment_text", label: str = "
     """Fit the vocabulary, IDF and class-conditional term weights.
 
     ``train`` rows must be distinct; a row hash keys the documents. Each
-    text is tokenised once; the document-term table is persisted for the
-    three passes of the fit.
+    text is tokenised once; the document-term table is cached for the passes
+    of the fit and released after it.
     """
     docs = train.select(_all_columns_key(train).alias(KEY), F.col(text).alias("_text"),
-                        F.col(label).cast("int").alias("_label")).persist()
+                        F.col(label).cast("int").alias("_label")).repartition(KEY).persist()
     counts = docs.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("_label"), F.lit(0)).alias("n1")).first()
     dt = document_terms(docs, KEY, F.col("_text"), carry=["_label"], normalized=not normalize_text).persist()
-    return fit_from_terms(dt, int(counts.n), int(counts.n1), KEY, "_label", normalize_text)
+    model = fit_from_terms(dt, int(counts.n), int(counts.n1), KEY, "_label", normalize_text)
+    dt.unpersist()
+    docs.unpersist()
+    return model

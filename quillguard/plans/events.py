@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quillguard.operators import serving
 from quillguard.plans.common import session_time_zone, table, work_folder
 from quillguard.plans.text_features import unicode_uppercase_ratio_sql
-from quillguard.plans.modeling import fit_on_training_rows
+from quillguard.plans.modeling import scoring_model
 from quillguard.sources import events as ev
 from quillguard.streaming import events as st
 
@@ -154,9 +154,12 @@ def online_feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.current_store(spark, sinks)
 
 
-def stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every accepted event with the model, loaded once before the stream starts."""
-    model = fit_on_training_rows(spark, data_dir)
+def stream_predict(spark: SparkSession, data_dir: str, registry_folder: str | None = None) -> DataFrame:
+    """Score every accepted event with a model loaded once before the stream starts.
+
+    It is the one in Production in ``registry_folder``, if that is given.
+    """
+    model = scoring_model(spark, data_dir, registry_folder)
     sinks = st.EventSinks(work_folder(spark, "stream_predict"))
     run_to_end(st.start_predict(_topic_stream(spark, data_dir), model, sinks, time_zone=session_time_zone(spark)))
     return st.read_batches(spark, sinks.predictions, st.PREDICTION_SCHEMA).drop("batch_id")

@@ -168,6 +168,15 @@ def fit_on_training_rows(spark: SparkSession, data_dir: str, threshold: float =
     return fit_naive_bayes(labelled_rows(spark, data_dir, threshold).select("comment_text", "toxicity", "label"))
 
 
+def scoring_model(spark: SparkSession, data_dir: str, folder: str | None = None,
+                  name: str = DEFAULT_MODEL_NAME) -> NaiveBayesModel:
+    """The Production version of ``name`` stored in ``folder``; without a folder, a model fitted on all training rows."""
+    if folder is None:
+        return fit_on_training_rows(spark, data_dir)
+    stages = registry.stage_history(table(spark, data_dir, STAGES), f"{folder}/stages")
+    return registry.load_production_model(spark, stages, f"{folder}/models", name)
+
+
 def tfidf_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary, document frequency and smoothed IDF of the training texts."""
     rows = training_rows(spark, data_dir)
@@ -240,7 +249,8 @@ def score_gold_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every gold row with the model fitted on the training rows."""
     gold = curate.gold_features(curate.silver_build(table(spark, data_dir, RAW)))
     model = fit_on_training_rows(spark, data_dir)
-    scored = model.score(gold.select("comment_id", "comment_text"), "comment_text")
+    keyed = gold.select("comment_id", "comment_text").withColumn("_row", row_key("comment_text"))
+    scored = model.score(cut_lineage(keyed), "comment_text", key="_row")
     return scored.select("comment_id", "comment_text", "prediction",
                          (F.col("prediction") + 1).alias("toxicity_label"), "probability")
 
@@ -258,6 +268,11 @@ class SweepRun:
     validation: DataFrame
     sizes: dict
 
+    def release(self) -> None:
+        """Drop the cached terms and scores; later reads compute them again from the stored split."""
+        self.doc_terms.unpersist()
+        self.validation.unpersist()
+
     def scored(self, part: str) -> DataFrame:
         if part == "validation":
             return self.validation
@@ -365,6 +380,7 @@ def sweep(frame: DataFrame, thresholds=DEFAULT_THRESHOLDS, seed: int = 42):
         run = run_threshold(frame, t, seed)
         sizes = run.sizes
         m = metrics(run.validation)
+        run.release()
         runs.append((run, m))
         rows.append((float(t), sizes.get("train", 0), sizes.get("validation", 0), sizes.get("test", 0),
                      m["recall"], m["f1"], m["precision"], m["roc_auc"], m["avg_precision"]))

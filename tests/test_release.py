@@ -1,7 +1,7 @@
 import pytest
 
 from quillguard.operators.quality import ValidationFailed
-from quillguard.plans import curation, modeling, release
+from quillguard.plans import curation, events, modeling, release, serving
 from quillguard.plans.common import table
 
 
@@ -18,6 +18,22 @@ def test_each_release_adds_a_version_and_scores_with_it(spark, sf001, scratch):
         (before, "None"), (before, "Production"), (before + 1, "None"), (before + 1, "Production")]
 
 
+def test_scoring_jobs_use_the_stored_production_model(spark, sf001, scratch):
+    # A made-up model of one class, which every score then shows.
+    docs = spark.createDataFrame([("one word", 1), ("other words", 1)], "comment_text string, label int")
+    release.release(modeling.fit_naive_bayes(docs), table(spark, sf001, "model_stages"), scratch)
+    batch = serving.batch_predict(spark, sf001, scratch)
+    assert {r.toxicity_label for r in batch.select("toxicity_label").distinct().collect()} == {2}
+    found = serving.feature_lookup(spark, sf001).filter("found").count()
+    assert batch.count() == found > 0
+    replies = serving.serve_predictions(spark, sf001, scratch)
+    assert replies.count() == table(spark, sf001, "api_requests").count()
+    assert replies.filter("error IS NULL AND toxicity_label <> 2").count() == 0
+    stream = events.stream_predict(spark, sf001, scratch)
+    assert stream.count() == events.decoded_events(spark, sf001).count()
+    assert stream.filter("toxicity_label <> 2").count() == 0
+
+
 def test_failed_expectation_fails_the_validation_job_when_asked(spark, sf001):
     with pytest.raises(ValidationFailed):
         curation.silver_validation(spark, sf001, raise_on_failure=True)
