@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import itertools
 import json
 import struct
 import uuid
@@ -59,7 +60,7 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
-def _write_package(uri: str, rows: Iterator[tuple], date: str) -> int:
+def _write_package(uri: str, rows: Iterator[tuple], date: str, package_bytes: int) -> int:
     """Write rows into one package until it is full; return the number written."""
     store, path = _open(uri)
     places, at = [], 0
@@ -69,16 +70,18 @@ def _write_package(uri: str, rows: Iterator[tuple], date: str) -> int:
                 record = gzip.compress(_record(page_id, url, payload, digest, refers_to, date), 3, mtime=0)
                 places.append(json.dumps({"page_id": page_id, "offset": at, "length": len(record)}))
                 at += archive.write(record)
-                if at >= PACKAGE_BYTES:
+                if at >= package_bytes:
                     break
         package.writestr(INDEX, "\n".join(places))
     return len(places)
 
 
-def write_packages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
+def write_packages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z",
+                   package_bytes: int = PACKAGE_BYTES) -> DataFrame:
     """Write pages into packages under ``folder``; return the committed packages.
 
-    ``pages`` has page_id, url, payload, payload_digest and refers_to. Each
+    ``pages`` has page_id, url, payload, payload_digest and refers_to. A task
+    starts a new package when its records fill ``package_bytes``. Each
     attempt of a task writes files of its own, and only those of the attempt
     that succeeded are in the result, so a lost executor leaves no half
     package behind in it. ``folder`` must be open to all executors.
@@ -88,7 +91,8 @@ def write_packages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
             batch[c].to_pylist() for c in ("page_id", "url", "payload", "payload_digest", "refers_to"))))
         for first in rows:
             uri = f"{folder}/{uuid.uuid4().hex}.wacz"
-            records = _write_package(uri, _chain(first, rows), date)
+            # Unlike a generator, chain() leaves the rows open when a full package stops reading.
+            records = _write_package(uri, itertools.chain([first], rows), date, package_bytes)
             yield pa.RecordBatch.from_pydict({"package": [uri], "records": pa.array([records], pa.int64())})
 
     store, path = _open(folder)
@@ -96,11 +100,6 @@ def write_packages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     return stored(pages.mapInArrow(write, "package string, records long"), "packages")
 
 
-def _chain(first: tuple, rest: Iterator[tuple]) -> Iterator[tuple]:
-    yield first
-    yield from rest
-
-
 class Member(NamedTuple):
     """A stored member: where its local header starts, and its size."""
 

@@ -157,6 +157,13 @@ def test_archives_round_trip(spark, scratch):
         assert got[r.page_id].payload in (payload, None)
 
 
+def test_a_task_fills_several_packages(spark, scratch):
+    pages = spark.range(100).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.col("id").cast("string").alias("html"))
+    packages = warc.write_packages(warc.with_references(pages).coalesce(1), f"{scratch}/archives", package_bytes=3000)
+    assert packages.count() > 2 and packages.agg(F.sum("records")).first()[0] == 100
+    assert sorted(r.page_id for r in warc.read_packages(packages).collect()) == list(range(100))
+
+
 def test_zip64_fields_are_read():
     extra = (1).to_bytes(2, "little") + (24).to_bytes(2, "little") + b"".join(v.to_bytes(8, "little") for v in (7, 8, 9))
     assert warc._wide_fields(extra, 0xFFFFFFFF, 0xFFFFFFFF, 0xFFFFFFFF) == (8, 9)
