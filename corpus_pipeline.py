@@ -17,6 +17,8 @@ from quillguard.llm import exact_dedup, minhash, mixing, packing, toxicity
 from quillguard.llm.common import stored, table
 from quillguard.llm.tokens import vocabulary_path
 
+NEAR_PERCENT = 80
+
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the toxicity grammar rejects."""
@@ -29,8 +31,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of near-duplicates."""
-    return minhash.drop_near_duplicates(docs)
+    """Keep one of each group of near-duplicates, which share at least 80 % of their shingles."""
+    return minhash.drop_near_duplicates(docs, NEAR_PERCENT)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,9 +25,8 @@ from quillguard.llm.components import connected_components
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 85
 
-# 36 bands of 7 values: two sets that are 85 % alike share no band once in a million.
-BANDS, BAND_VALUES = 36, 7
-PERMUTATIONS = BANDS * BAND_VALUES // 2
+PERMUTATIONS = 126
+MOST_MISSED = 1e-5
 
 # Shingles compared in one task; larger components are compared in blocks.
 BLOCK_SHINGLES = 2_000_000
@@ -35,7 +34,7 @@ BLOCK_SHINGLES = 2_000_000
 _RANDOM = np.random.default_rng(20_240_601)
 _FACTORS = (_RANDOM.integers(0, 2 ** 31, PERMUTATIONS, np.uint32) << 1) | 1
 _SHIFTS = _RANDOM.integers(0, 2 ** 32, PERMUTATIONS, np.uint32)
-_MIX = _RANDOM.integers(0, 2 ** 63, (BANDS, BAND_VALUES), np.uint64) * 2 + 1
+_MIX = _RANDOM.integers(0, 2 ** 63, 2 * PERMUTATIONS, np.uint64) * 2 + 1
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -65,16 +64,30 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate([least, most])
 
 
-def band_keys(signatures: np.ndarray) -> np.ndarray:
-    """One 64-bit key per document and band; equal keys mean equal bands of equal number."""
-    values = signatures.reshape(-1, BANDS, BAND_VALUES).astype(np.uint64)
-    mixed = (values * _MIX).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+def band_values(percent: int) -> int:
+    """The most values a band can have for sets ``percent`` alike to share a band almost surely.
+
+    85 % gives 36 bands of 7 values, which miss a pair once in a million, and
+    80 % gives 42 bands of 6, which miss three in a million.
+    """
+    return max(n for n in range(1, PERMUTATIONS + 1) if PERMUTATIONS % n == 0
+               and (1 - (percent / 100) ** n) ** (2 * PERMUTATIONS // n) <= MOST_MISSED)
+
+
+def band_keys(signatures: np.ndarray, width: int) -> np.ndarray:
+    """One 64-bit key per document and band of ``width`` values; equal keys mean equal bands of equal number."""
+    bands = 2 * PERMUTATIONS // width
+    values = signatures.reshape(-1, bands, width).astype(np.uint64)
+    mixed = ((values * _MIX.reshape(bands, width)).sum(axis=2, dtype=np.uint64)
+             + np.arange(bands, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     mixed ^= mixed >> np.uint64(29)
     return (mixed * np.uint64(0xBF58476D1CE4E5B9)).view(np.int64)
 
 
-def signed_documents(documents: DataFrame) -> DataFrame:
+def signed_documents(documents: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """Id, size of the shingle set, a digest of the set and the band keys of every document."""
+    width = band_values(percent)
+
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             sizes, digests, found = [], [], []
@@ -83,7 +96,7 @@ def signed_documents(documents: DataFrame) -> DataFrame:
                 sizes.append(len(distinct))
                 digests.append(hashlib.blake2b(distinct.tobytes(), digest_size=16).digest())
                 found.append(signature(distinct) if len(distinct) else np.zeros(2 * PERMUTATIONS, np.uint32))
-            keys = [k if n else None for n, k in zip(sizes, band_keys(np.stack(found)))]
+            keys = [k if n else None for n, k in zip(sizes, band_keys(np.stack(found), width))]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_digest", "bands"])
@@ -126,16 +139,16 @@ def link_sets(sets: list[np.ndarray], percent: int = LEAST_PERCENT) -> np.ndarra
     return out
 
 
-def _link_block(rows: pd.DataFrame) -> pd.DataFrame:
+def _link_block(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     links = []
     for _, members in rows.groupby("component", sort=False):
         ids = members["doc_id"].to_numpy()
-        first = ids[link_sets([np.unique(np.asarray(s)) for s in members["shingles"]])]
+        first = ids[link_sets([np.unique(np.asarray(s)) for s in members["shingles"]], percent)]
         links.append(pd.DataFrame({"a": ids, "b": first})[ids != first])
     return pd.concat(links)
 
 
-def similar_sets(documents: DataFrame, candidates: DataFrame) -> DataFrame:
+def similar_sets(documents: DataFrame, candidates: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """Links between similar documents of the same candidate component.
 
     ``candidates`` has doc_id, component and n_shingles. A component too large
@@ -155,17 +168,17 @@ def similar_sets(documents: DataFrame, candidates: DataFrame) -> DataFrame:
     # Texts are moved, not shingles, which are larger.
     return (documents.select("doc_id", text_or_empty().alias("text")).join(placed, "doc_id").repartition("block")
             .select("block", "component", "doc_id", shingles(F.col("text")).alias("shingles"))
-            .groupBy("block").applyInPandas(_link_block, "a long, b long"))
+            .groupBy("block").applyInPandas(lambda rows: _link_block(rows, percent), "a long, b long"))
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """The component of near-duplicates of every document, named by its smallest id.
 
-    Documents are linked if at least 85 % of their shingles, taken together,
-    are shared. A text without words has no shingles and is linked with
+    Documents are linked if at least ``percent`` of their shingles, taken
+    together, are shared. A text without words has no shingles and is linked with
     nothing; nor is a row without id. Rows that repeat an id are one document.
     """
-    signed = stored(signed_documents(documents), "signed")
+    signed = stored(signed_documents(documents, percent), "signed")
     # Equal sets are alike in full: the smallest id speaks for them from here on.
     speakers = stored(signed.filter("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("speaker")), "speakers")
     distinct = signed.join(speakers.withColumnRenamed("speaker", "doc_id"), ["set_digest", "doc_id"])
@@ -175,7 +188,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = grouped.select(F.col("a").alias("doc_id"), F.col("b").alias("component")).unionByName(
         grouped.select(F.col("b").alias("doc_id"), F.col("b").alias("component")).distinct())
     candidates = stored(distinct.select("doc_id", "n_shingles").join(members, "doc_id"), "candidates")
-    similar = connected_components(similar_sets(documents, candidates))
+    similar = connected_components(similar_sets(documents, candidates, percent))
     named = speakers.join(similar, F.col("speaker") == F.col("a"), "left").select(
         "set_digest", F.coalesce("b", "speaker").alias("_component"))
     return signed.join(named, "set_digest", "left").select(
@@ -189,7 +202,7 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(table(spark, folder, "documents"))
 
 
-def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id."""
-    repeated = near_duplicates(documents).filter("not kept").select(F.col("doc_id").alias("_repeated")).distinct()
+    repeated = near_duplicates(documents, percent).filter("not kept").select(F.col("doc_id").alias("_repeated")).distinct()
     return documents.join(repeated, documents["doc_id"] == F.col("_repeated"), "left_anti")

@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quillguard.llm import chat, exact_dedup, imatch, minhash, mixing, packing, sharding, tokens, toxicity, warc
 from quillguard.llm.components import connected_components
 from quillguard.llm.tokens import vocabulary_path
@@ -109,7 +110,7 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert 1 == same > near > far >= 0
 
 
-def _brute_components(rows):
+def _brute_components(rows, percent=85):
     sets = {}
     for doc_id, text, *_ in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -117,7 +118,7 @@ def _brute_components(rows):
     group = {i: i for i in sets}
     for a in sorted(sets):
         for b in sorted(sets):
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
     return {i: (len(sets[i]), group[i]) for i in sets}
@@ -131,6 +132,14 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert minhash.near_duplicates(docs).filter("doc_id is null").first().kept
 
 
+def test_the_corpus_keeps_no_near_duplicates_from_80_percent(spark):
+    # Two changed words leave 106 of 126 shingles shared (84 %), three leave 101 of 131 (77 %).
+    rows = [(1, _text(0, 120), "a", "x", 1), (2, _text(0, 120, 30, 60), "a", "x", 1), (3, _text(0, 120, 20, 50, 80), "a", "x", 1)]
+    docs = spark.createDataFrame(rows, DOCS)
+    assert {i for i, (_, first) in _brute_components(rows, 80).items() if i == first} == {1, 3}
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
 def test_large_components_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(minhash, "BLOCK_SHINGLES", 300)
     rows = [(i, _text(0, 100, i), "a", "x", 1) for i in range(5, 25)]
