@@ -5,8 +5,8 @@
 
 Every stage reads all that the one before it kept and writes what it keeps to
 the cluster's shared folder. All stages but the last return the columns of
-documents; the last returns where each piece of a document lies in the packed
-sequences.
+documents; the last returns the packed sequences: their token ids, and where
+each piece of a document lies in them.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' tokens into sequences."""
-    return packing.pack_documents(docs, vocabulary_path())
+    return packing.packed_sequences(docs, vocabulary_path())
 
 
 STAGES = [

@@ -226,6 +226,21 @@ def test_packing_places_every_id_once(docs):
     assert packing.packed_sequences(docs, vocabulary_path()).filter(F.length("ids") != 4 * packing.WINDOW).count() == 0
 
 
+def test_the_corpus_ends_in_sequences_of_token_ids(spark, docs):
+    library, found = _library(), {}
+    for sequence in corpus_pipeline.pack(spark, docs.filter("doc_id != 9"), "").collect():
+        ids, at = np.frombuffer(sequence.ids, "<u4"), 0
+        assert len(ids) == packing.WINDOW
+        for part in sequence.documents:
+            assert part.offset == at
+            at += part.length
+            found.setdefault(part.doc_id, {})[part.start] = ids[part.offset:at].tolist()
+        assert not ids[at:].any()
+    texts = {doc_id: text or "" for doc_id, text, *_ in ROWS if doc_id not in (None, 9)}
+    assert {i: sum((parts[k] for k in sorted(parts)), []) for i, parts in found.items()} == {
+        i: [*library.encode(text, add_special_tokens=False).ids, packing.END_ID] for i, text in texts.items()}
+
+
 @given(st.lists(st.integers(1, 64), max_size=60))
 def test_best_fit_matches_a_linear_search(lengths):
     numbers, offsets = packing.best_fit_decreasing(np.array(lengths, np.int64), 64)
