@@ -4,7 +4,8 @@ Five small transducers read the words of a text: insults and threats emit
 weight, and target, negation and reported speech remember what the clause has
 said so far. Composed, they emit each insult or threat under the clause's
 state, so "you idiot", "not an idiot" and "he called her an idiot" count as
-three kinds of evidence. The words that insult are learned from labelled
+three kinds of evidence. A threat counts if its clause also names a target,
+before or after it. The words that insult are learned from labelled
 texts, as whole words or as word beginnings (which covers inflections and
 languages without a list), and a logistic model weighs the kinds.
 """
@@ -39,11 +40,18 @@ REPORTS = ("called", "calls", "quoted", "said", "says", "wrote", "sagte", "dit",
 # What is emitted: an insult under each clause state, and threats.
 KINDS = ("plain", "at_target", "negated", "reported", "threat")
 
+# A threat without a target is held until its clause names one, or ends.
+HOLD, RELEASE, DROP = "hold", "release", "drop"
+
 PREFIX_CHARS = range(4, 11)
 SEED_WEIGHT = 3.0
 LEAST_WEIGHT = math.log(12)
 LEAST_SHARE = 0.01
 
+# The model without labels. Insults that are denied or quoted need labels to count beside a fitted model.
+BUILT_IN_WEIGHT, BUILT_IN_INTERCEPT = 2.0, -2.0
+ASSERTED = ("plain", "at_target", "threat")
+
 _LETTERS = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _CLAUSE_END = re.compile(r"[.!?;:\n]")
 MOST_WORDS = 400_000
@@ -60,7 +68,7 @@ END = Reading("end")
 
 
 def compose_grammar() -> dict[tuple[int, str], tuple[int, str | None]]:
-    """The composed transducer: (state, symbol) to (state, kind emitted).
+    """The composed transducer: (state, symbol) to (state, kind emitted or what becomes of held threats).
 
     The state has a bit for each modifier seen in the clause.
     """
@@ -69,11 +77,14 @@ def compose_grammar() -> dict[tuple[int, str], tuple[int, str | None]]:
     for state in range(8):
         for symbol, bit in (("target", target), ("negation", negation), ("report", report)):
             rules[state, symbol] = state | bit, None
-        rules[state, "end"] = 0, None
+        softened = state & (negation | report)
+        if not softened:
+            rules[state, "target"] = state | target, RELEASE
+        rules[state, "end"] = 0, DROP
         kind = ("reported" if state & report else "negated" if state & negation
                 else "at_target" if state & target else "plain")
         rules[state, "insult"] = state, kind
-        rules[state, "threat"] = state, "threat" if state & target and not state & (negation | report) else None
+        rules[state, "threat"] = state, None if softened else "threat" if state & target else HOLD
     return rules
 
 
@@ -111,10 +122,15 @@ class Grammar:
             self.known.clear()
             missing = set(words)
         self.known.update((w, self.read_word(w)) for w in missing)
-        sums, state = dict.fromkeys(KINDS, 0.0), 0
+        sums, state, held = dict.fromkeys(KINDS, 0.0), 0, 0.0
         for reading in itertools.chain.from_iterable(filter(None, map(self.known.__getitem__, words))):
             state, kind = self.rules[state, reading.symbol]
-            if kind:
+            if kind == HOLD:
+                held += reading.weight
+            elif kind in (RELEASE, DROP):
+                sums["threat"] += held if kind == RELEASE else 0.0
+                held = 0.0
+            elif kind:
                 sums[kind] += reading.weight
         return [math.log1p(v) for v in sums.values()]
 
@@ -208,15 +224,22 @@ def _evidence(rows: DataFrame, insults: dict[str, float], keep: list[str]) -> Da
 def fit(documents: DataFrame, labels: DataFrame, usable: Column) -> ToxicityModel:
     """Learn the lexicon and the weights from the labels for which ``usable`` holds.
 
-    Without labels of both kinds the built-in insults alone decide.
+    Without labels of both kinds the built-in insults alone decide. A kind of
+    evidence that no labelled text shows counts as it does without labels: one
+    built-in word gives at least the same score.
     """
     rows = training_texts(documents, labels, usable)
     insults = learn_insults(rows)
     if rows.select("label").distinct().count() < 2:
-        return ToxicityModel(insults, [2.0] * len(KINDS), -2.0)
-    seen = _evidence(rows, insults, ["label"]).select("label", array_to_vector("evidence").alias("features"))
-    fitted = LogisticRegression(regParam=1e-3, standardization=False).fit(seen)
-    return ToxicityModel(insults, fitted.coefficients.toArray().tolist(), float(fitted.intercept))
+        return ToxicityModel(insults, [BUILT_IN_WEIGHT] * len(KINDS), BUILT_IN_INTERCEPT)
+    seen = stored(_evidence(rows, insults, ["label"]), "evidence")
+    most = seen.agg(*(F.max(F.col("evidence")[i]).alias(kind) for i, kind in enumerate(KINDS))).first()
+    fitted = LogisticRegression(regParam=1e-3, standardization=False).fit(
+        seen.select("label", array_to_vector("evidence").alias("features")))
+    built_in = BUILT_IN_WEIGHT + max(0.0, BUILT_IN_INTERCEPT - fitted.intercept) / math.log1p(SEED_WEIGHT)
+    weights = [built_in if kind in ASSERTED and not most[kind] else float(weight)
+               for kind, weight in zip(KINDS, fitted.coefficients)]
+    return ToxicityModel(insults, weights, float(fitted.intercept))
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:

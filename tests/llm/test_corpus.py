@@ -294,16 +294,28 @@ def test_escapes_are_reversible(text):
     assert chat.unescape(escaped) == text and "###" not in escaped and "</turn>" not in escaped
 
 
+def test_threats_count_before_and_after_their_target():
+    # Made-up threats.
+    def threat(text):
+        return toxicity.Grammar({}).evidence(text)[toxicity.KINDS.index("threat")]
+
+    assert threat("I will kill you.") == threat("you I will kill") > 0
+    assert threat("I will hurt and kill you") == threat("you I will hurt and kill") > threat("I will kill you")
+    for harmless in ("kill the lights. You know", "never kill you", "kill the lights, said she", "kill the lights"):
+        assert threat(harmless) == 0
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up texts; "zorgling" stands for an insult that no list has.
     rows = [(i, f"{WORDS[i % 400]} {WORDS[i * 7 % 400]} {'zorgling' + 'xyz'[i % 3] if i % 5 == 0 else 'fine'} {WORDS[i * 3 % 400]}.")
             for i in range(600)]
-    docs = spark.createDataFrame([*rows, (1000, None), (1001, "")], "doc_id long, text string")
+    docs = spark.createDataFrame([*rows, (1000, None), (1001, ""), (1002, "I will kill you.")], "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(600)], "doc_id long, toxic int")
     model = toxicity.fit(docs, labels, ~toxicity.held_out())
     got = {r.doc_id: r for r in toxicity.score(docs, model).collect()}
     assert all(got[i].predicted == int(i % 5 == 0) for i in range(600) if zlib.crc32(str(i).encode()) % 5 == 0)
     assert got[1000].score == got[1001].score < 0.5
+    assert got[1002].predicted == 1  # no labelled text holds a threat
 
 
 def test_no_operator_writes_outside_the_shared_folder(spark, docs):
