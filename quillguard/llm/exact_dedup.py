@@ -165,9 +165,14 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """The documents without repeated texts: of equal texts, the row with the largest id stays."""
-    copies = deduplicate_table(documents).filter("not kept").select(
-        F.col("doc_id").alias("_copy_id"), F.col("text_sha256").alias("_copy_text")).distinct()
-    same = documents["doc_id"].eqNullSafe(F.col("_copy_id")) & (
-        F.sha2(F.coalesce(documents["text"], F.lit("")), 256) == F.col("_copy_text"))
-    return documents.join(copies, same, "left_anti")
+    """The documents without repeated texts: of equal texts, one row with the largest id stays."""
+    digest = F.sha2(F.coalesce(documents["text"], F.lit("")), 256)
+    repeated = stored(
+        deduplicate_table(documents).filter("group_size > 1")
+        .groupBy(F.col("doc_id").alias("_copy_id"), F.col("text_sha256").alias("_copy_text"), F.col("kept").alias("_kept"))
+        .agg(F.count(F.lit(1)).alias("_rows")).filter("not _kept or _rows > 1"), "repeated")
+    same = documents["doc_id"].eqNullSafe(F.col("_copy_id")) & (digest == F.col("_copy_text"))
+    # Rows that repeat the id that stays as well as its text leave one of them.
+    once = (documents.join(repeated.filter("_kept"), same, "left_semi").withColumn("_copy_text", digest)
+            .dropDuplicates(["doc_id", "_copy_text"]).drop("_copy_text"))
+    return documents.join(repeated, same, "left_anti").unionByName(once)

@@ -87,7 +87,15 @@ def test_equal_texts_keep_the_newest_row(docs):
         text = next(t for t in groups if hashlib.sha256(t.encode()).hexdigest() == r.text_sha256)
         newest = max((i for i in groups[text] if i is not None), default=None)
         assert (r.keep_id, r.group_size, r.kept) == (newest, len(groups[text]), r.doc_id == newest)
-    assert sorted(r.doc_id or 0 for r in exact_dedup.drop_copies(docs).collect()) == [0, 2, 3, 5, 6, 7, 8, 9, 9, 10, 12]
+    assert sorted(r.doc_id or 0 for r in exact_dedup.drop_copies(docs).collect()) == [0, 2, 3, 5, 6, 7, 8, 9, 10, 12]
+
+
+def test_a_table_loaded_twice_leaves_each_text_once(spark, docs):
+    rows = spark.createDataFrame([(1, None, "a"), (1, "", "a"), (None, "x", "a"), (None, "x", "b"), (2, "y", "a")],
+                                 "doc_id long, text string, source string")
+    assert sorted((r.doc_id or 0, r.text or "") for r in exact_dedup.drop_copies(rows).collect()) == [(0, "x"), (1, ""), (2, "y")]
+    twice = exact_dedup.drop_copies(docs.unionByName(docs))
+    assert twice.columns == docs.columns and twice.count() == len({text or "" for _, text, *_ in ROWS})
 
 
 def test_perfect_hash_gives_each_digest_its_own_slot():
