@@ -36,7 +36,11 @@ from quillguard.llm.tokens import vocabulary_path
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 # Characters of text aligned together; a longer document is a chunk of its own.
-CHUNK_CHARS = 24_000_000
+CHUNK_CHARS = 4_000_000
+
+# Pieces given to a tokenizer at once; its own results are larger than the ids.
+ENCODED_TOGETHER = 4096
+_IDS = pa.list_(pa.int32())
 
 # Unicode white space. A space after a visible character starts a piece, unless only spaces follow.
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -51,7 +55,7 @@ RESULT_SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long,
 class Encoder(NamedTuple):
     """A tokenizer: ids of texts that start with a space, and the bytes of every id."""
 
-    encode: Callable[[list[str]], list[list[int]]]
+    encode: Callable[[list[str]], pa.Array]
     tokens: pa.Array
 
 
@@ -70,8 +74,13 @@ def byte_encoder(path: str) -> Encoder:
     other = [b for b in range(256) if b not in shown]
     byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(other)}
     tokens = [bytes(byte[c] for c in tokenizer.id_to_token(i)) for i in range(tokenizer.get_vocab_size())]
-    return Encoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
-                   pa.array(tokens, pa.binary()))
+
+    def encode(texts: list[str]) -> pa.Array:
+        return pa.concat_arrays([pa.array(
+            [e.ids for e in tokenizer.encode_batch_fast(list(some), add_special_tokens=False)], _IDS)
+            for some in itertools.batched(texts, ENCODED_TOGETHER)])
+
+    return Encoder(encode, pa.array(tokens, pa.binary()))
 
 
 @functools.cache
@@ -82,7 +91,12 @@ def piece_encoder(path: str) -> Encoder:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     tokens = [bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i)
               else model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.get_piece_size())]
-    return Encoder(lambda texts: model.encode([t[1:] for t in texts], num_threads=1), pa.array(tokens, pa.binary()))
+
+    def encode(texts: list[str]) -> pa.Array:
+        return pa.concat_arrays([pa.array(model.encode([t[1:] for t in some], num_threads=1), _IDS)
+                                 for some in itertools.batched(texts, ENCODED_TOGETHER)])
+
+    return Encoder(encode, pa.array(tokens, pa.binary()))
 
 
 def split_pieces(text: str) -> list[str]:
@@ -101,7 +115,7 @@ def _lists(ends: np.ndarray, values: pa.Array) -> pa.Array:
 
 def token_ends(pieces: list[str], encoder: Encoder) -> tuple[pa.Table, np.ndarray]:
     """One row per token, with its piece and end as one key; and which pieces the tokens spell exactly."""
-    ids = pa.array(encoder.encode(pieces), pa.list_(pa.int32()))
+    ids = encoder.encode(pieces) if pieces else pa.array([], _IDS)
     flat, piece = ids.flatten(), pc.list_parent_indices(ids).cast(pa.int64())
     spelled = encoder.tokens.take(flat)
     exact = pc.equal(pc.binary_join(pa.ListArray.from_arrays(ids.offsets, spelled), b""), pa.array(pieces).cast(pa.binary()))

@@ -30,7 +30,7 @@ def plain(rows, path):
     for doc_id, text in rows:
         want = (" " + text).encode() if text else b""
         ids_a = a.encode_ordinary(" " + text) if text else []
-        ids_b = b.encode([" " + text])[0] if text else []
+        ids_b = b.encode([" " + text])[0].as_py() if text else []
         if b"".join(spelled_b[i] for i in ids_b) != want:
             ids_a = ids_b = []
         spans = []
