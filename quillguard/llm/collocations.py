@@ -8,9 +8,10 @@ weights of all edges that begin with it, plus the pieces that end there; texts
 are not counted again for every length. A phrase that almost always goes on in
 the same way lies on a path without branches and is left to the longer phrase.
 
-Most pairs of words are rare, and no frequent phrase holds a rare pair. So pairs
-are first counted in hashed cells, a table of fixed size, and runs end at pairs
-whose cell is rare. Cells count too much at worst, so no phrase is lost.
+Most runs of two or three words are rare, and no frequent phrase holds a rare
+one. So these are first counted in hashed cells, a table of fixed size, and the
+graph's runs end where a cell is rare. Cells count too much at worst, so no
+phrase is lost.
 """
 
 from __future__ import annotations
@@ -32,13 +33,13 @@ LEAST_COUNT = 100
 LONGEST = 5
 MOST_PHRASES = 2000
 
-# Cells for counts of words and pairs. Their bitmap takes 32 MB at every size of corpus. With more than about
-# ``least`` words a cell it lets all pairs through: slower, but as right. Raise ``least`` with the corpus.
+# Cells for counts of runs of up to three words. Their bitmap takes 32 MB at every size of corpus. With more than
+# about ``least`` runs a cell it lets all runs through: slower, but as right. Raise ``least`` with the corpus.
 CELLS = 1 << 28
 BITMAP_BITS = 32_768
 
 # Bytes of text read together; a longer text is read alone.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -61,12 +62,14 @@ class Words(NamedTuple):
     joined: np.ndarray
     language: np.ndarray
 
-    def cells(self) -> tuple[np.ndarray, np.ndarray]:
-        """The cell of every word, and that of every word with the next one."""
+    def cells(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The cells of every word, of every word with the next one, and with the next two."""
         hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in self.vocabulary.to_pylist()], np.uint64)[self.codes]
         hashes = (hashes ^ self.language) * _ODD[0]
         pairs = hashes[:-1] * _ODD[1] ^ (hashes[1:] + _ODD[2])
-        return tuple(((h ^ h >> np.uint64(31)) * _ODD[2] >> np.uint64(33)).astype(np.int64) % CELLS for h in (hashes, pairs))
+        triples = pairs[:-1] * _ODD[0] ^ (hashes[2:] + _ODD[1])
+        return tuple(((h ^ h >> np.uint64(31)) * _ODD[2] >> np.uint64(33)).astype(np.int64) % CELLS
+                     for h in (hashes, pairs, triples))
 
 
 def read_words(texts: list[bytes], languages: list[int]) -> Words:
@@ -109,18 +112,19 @@ def _language_hashes(names: list[str], words: Words) -> Words:
 
 
 def count_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many words and pairs of neighbouring words fall into each cell."""
+    """How many runs of one to three words fall into each cell."""
     for names, words in _read(batches):
         if not len(words.codes):
             continue
-        single, pairs = _language_hashes(names, words).cells()
-        cells, counts = np.unique(np.concatenate([single, pairs[words.joined]]).astype(np.int32), return_counts=True)
+        single, pairs, triples = _language_hashes(names, words).cells()
+        both = words.joined[:-1] & words.joined[1:]
+        cells, counts = np.unique(np.concatenate([single, pairs[words.joined], triples[both]]).astype(np.int32), return_counts=True)
         for at in range(0, len(cells), 100_000):
             yield pa.RecordBatch.from_arrays([pa.array(cells[at:at + 100_000]), pa.array(counts[at:at + 100_000])], ["cell", "n"])
 
 
 def frequent_cells(documents: DataFrame, least: int) -> np.ndarray:
-    """A bitmap of the cells that hold at least ``least`` words or pairs: ``CELLS`` bits, whatever the corpus."""
+    """A bitmap of the cells that hold at least ``least`` runs: ``CELLS`` bits, whatever the corpus."""
     cells = (documents.mapInArrow(count_cells, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
              .filter(F.col("n") >= least).select((F.col("cell") + F.lit(1).cast("long")).alias("cell")))
     parts = (cells.groupBy(F.bitmap_bucket_number("cell").alias("part"))
@@ -132,20 +136,24 @@ def frequent_cells(documents: DataFrame, least: int) -> np.ndarray:
 
 
 def longest_runs(words: Words, frequent: np.ndarray) -> pa.Table:
-    """How often each run of up to five words starts, broken at rare words and pairs.
+    """How often each run of up to five words starts, broken where two or three words are rare.
 
     A rare word gives an empty run. Column ``w0`` is the first word's place in the vocabulary.
     """
     def known(cells: np.ndarray) -> np.ndarray:
         return (frequent[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
 
-    single, pairs = words.cells()
-    columns = {"w0": np.where(known(single), words.codes, -1)}
-    goes_on = np.concatenate([words.joined & known(pairs), np.zeros(LONGEST, bool)])
+    single, pairs, triples = map(known, words.cells())
+    columns = {"w0": np.where(single, words.codes, -1)}
+    # Whether the next word goes on a run that ends at a word, and one that came in from the word before.
+    second = np.concatenate([words.joined & pairs, np.zeros(LONGEST, bool)])
+    third = np.concatenate([triples, np.zeros(LONGEST, bool)])
     alive, size = columns["w0"] >= 0, len(words.codes)
     codes = np.concatenate([words.codes, np.zeros(LONGEST, words.codes.dtype)])
     for i in range(1, LONGEST):
-        alive = alive & goes_on[i - 1:i - 1 + size]
+        alive = alive & second[i - 1:i - 1 + size]
+        if i > 1:
+            alive &= third[i - 2:i - 2 + size]
         columns[f"w{i}"] = np.where(alive, codes[i:i + size], -1)
     return pa.table(columns | {"language": words.language}).group_by(
         [*columns, "language"], use_threads=False).aggregate([([], "count_all")])
