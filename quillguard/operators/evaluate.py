@@ -138,6 +138,28 @@ def curve_summary(scored: DataFrame, label: str = LABEL, probability: str = PROB
     return points, p, n
 
 
+def metrics_by_group(scored: DataFrame, group: str, label: str = LABEL, prediction: str = PREDICTION,
+                     probability: str = PROBABILITY) -> DataFrame:
+    """recall, f1, precision, roc_auc and avg_precision of every group of scored rows.
+
+    The same definitions as the functions above, with all groups' curves built
+    together. A large group's running totals still spread over many tasks.
+    """
+    y, p = F.col(label), F.col(prediction)
+    tp, fp, fn = (F.sum(c) for c in ("hit", "false_alarm", "miss"))
+    per_score = scored.groupBy(group, F.round(F.col(probability), SCORE_DECIMALS).alias("score")).agg(
+        F.count_if(y == 1).alias("pos"), F.count_if(y != 1).alias("neg"), F.count_if((y == 1) & (p == 1)).alias("hit"),
+        F.count_if((y == 0) & (p == 1)).alias("false_alarm"), F.count_if((y == 1) & (p == 0)).alias("miss"))
+    points = running_totals(per_score, range_value=-F.col("score"), order=[F.col("score").desc()],
+                            sums={"tp": F.col("pos"), "fp": F.col("neg")}, partition=[group])
+    pos, neg, above = (F.col(c).cast("double") for c in ("pos", "neg", "cum_fp"))
+    pairs = F.sum("pos").cast("double") * F.sum("neg").cast("double")
+    return points.groupBy(group).agg(
+        _ratio(tp, tp + fn).alias("recall"), _ratio(2 * tp, 2 * tp + fp + fn).alias("f1"), _ratio(tp, tp + fp).alias("precision"),
+        F.try_divide(pairs - F.sum(pos * (above - neg / 2)), pairs).alias("roc_auc"),
+        F.try_divide(F.sum(pos * F.col("cum_tp") / (F.col("cum_tp") + F.col("cum_fp"))), F.sum("pos").cast("double")).alias("avg_precision"))
+
+
 def approx_roc_auc(scored: DataFrame, label: str = LABEL, probability: str = PROBABILITY,
                    ranges: int = 2000) -> DataFrame:
     """ROC area from score ranges of about equal size, for very large sets.

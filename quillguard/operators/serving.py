@@ -82,13 +82,13 @@ def resolve_request(received_at: F.Column, wait_s: F.Column, first_write: F.Colu
     return ready_at, F.when(ready_at.isNull(), timeout_error(wait_s))
 
 
-def request_timeouts(requests: DataFrame, writes: DataFrame) -> DataFrame:
+def request_timeouts(requests: DataFrame, writes: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Per request: wait_s, ready_at (when its features became readable in
-    time) or the timeout error."""
+    time) or the timeout error. ``keep`` names further columns of the requests."""
     keyed = requests.withColumn("feature_key", T.feature_key("request_id")).withColumn("wait_s", wait_seconds())
     joined = keyed.join(first_writes(writes), "feature_key", "left")
     ready_at, error = resolve_request(F.col("received_at"), F.col("wait_s"), F.col("first_write"))
-    return joined.select("request_id", "received_at", "wait_s", ready_at.alias("ready_at"), error.alias("error"))
+    return joined.select(*(keep or []), "request_id", "received_at", "wait_s", ready_at.alias("ready_at"), error.alias("error"))
 
 
 def latency_histogram(resolved: DataFrame, bounds: list[float] = LATENCY_BOUNDS) -> DataFrame:

@@ -81,6 +81,12 @@ def _ceil_share(n: int, share: Fraction) -> int:
     return -(-num // share.denominator)
 
 
+def split_cuts(n: int, test_share: str = "0.2", validation_share: str = "0.2") -> tuple[int, int]:
+    """The last rank of the test rows and of the validation rows among ``n`` rows of one label."""
+    test = _ceil_share(n, Fraction(test_share))
+    return test, test + _ceil_share(n - test, Fraction(validation_share))
+
+
 def stratified_split(df: DataFrame, seed: int = 42, label: str = LABEL, text: str = TEXT,
                      score: str = SCORE, test_share: str = "0.2", validation_share: str = "0.2",
                      labels: tuple[int, ...] = (0, 1)) -> DataFrame:
@@ -92,7 +98,6 @@ def stratified_split(df: DataFrame, seed: int = 42, label: str = LABEL, text: st
     running totals, so neither label is ever held by one task, and the result
     does not depend on row order or partitioning.
     """
-    t_share, v_share = Fraction(test_share), Fraction(validation_share)
     df = df.persist()
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
     for lab in labels:
@@ -100,9 +105,7 @@ def stratified_split(df: DataFrame, seed: int = 42, label: str = LABEL, text: st
             raise SplitError(f"label {lab} has {counts.get(lab, 0)} rows; at least 2 are needed to split")
     test_cut, val_cut = {}, {}
     for lab, n in counts.items():
-        t = _ceil_share(n, t_share)
-        test_cut[lab] = t
-        val_cut[lab] = t + _ceil_share(n - t, v_share)
+        test_cut[lab], val_cut[lab] = split_cuts(n, test_share, validation_share)
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(text)))
     keyed = df.withColumn("_digest", digest)
     ranked = running_totals(

@@ -8,8 +8,6 @@ rows and scored on validation (model choice) and test (final report).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from quillguard.functions.keys import row_key
 from quillguard.operators import curate, evaluate, registry, training
 from quillguard.operators.naive_bayes import (KEY, NaiveBayesModel, document_terms, fit_from_terms, fit_naive_bayes,
                                               fit_vocabulary, weigh_terms)
+from quillguard.operators.sweep import SweepRun, sweep_thresholds, validation_metrics
 from quillguard.plans.common import table, work_folder
 from quillguard.session import cut_lineage
 
@@ -257,80 +256,26 @@ def score_gold_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sweep and evaluation
 
-@dataclass
-class SweepRun:
-    """One threshold's labelled split, document terms, model and validation scores."""
-
-    threshold: float
-    split: DataFrame
-    doc_terms: DataFrame
-    model: NaiveBayesModel
-    validation: DataFrame
-    sizes: dict
-
-    def release(self) -> None:
-        """Drop the cached terms and scores; later reads compute them again from the stored split."""
-        self.doc_terms.unpersist()
-        self.validation.unpersist()
-
-    def scored(self, part: str) -> DataFrame:
-        if part == "validation":
-            return self.validation
-        return _score_part(self.model, self.split, self.doc_terms, part)
-
-
-def _score_part(model: NaiveBayesModel, split: DataFrame, doc_terms: DataFrame, part: str) -> DataFrame:
-    docs = split.filter(F.col("split") == part).select(KEY, "comment_text", "toxicity", "label")
-    per_doc = model.document_scores(doc_terms.filter(F.col("split") == part), KEY)
-    return model.attach_scores(docs, per_doc, KEY).drop(KEY)
-
-
-def run_threshold(frame: DataFrame, threshold: float, seed: int = 42) -> SweepRun:
-    """Relabel at ``threshold``, split, fit on train and score validation.
-
-    The split's texts are tokenised once; the fit and every later score
-    read the same persisted document-term table.
-    """
-    split = training.stratified_split(training.label_binarize(frame, threshold), seed)
-    split = cut_lineage(split.withColumn(KEY, row_key("comment_text", "toxicity")))
-    sizes = {(r.split, r.label): r["count"] for r in split.groupBy("split", "label").count().collect()}
-    # Short plan (it starts from the stored split): kept in memory, not rewritten.
-    dt = document_terms(split, KEY, F.col("comment_text"), carry=["label", "split"]).persist()
-    n_train = sizes.get(("train", 0), 0) + sizes.get(("train", 1), 0)
-    train_terms = dt.filter(F.col("split") == "train").select(KEY, F.col("label").alias("_label"), "term", "tf")
-    model = fit_from_terms(train_terms, n_train, sizes.get(("train", 1), 0), KEY, "_label")
-    scored = _score_part(model, split, dt, "validation").persist()
-    return SweepRun(threshold, split, dt, model, scored,
-                    {p: sizes.get((p, 0), 0) + sizes.get((p, 1), 0) for p in ("train", "validation", "test")})
-
-
-def metrics(scored: DataFrame) -> dict[str, float | None]:
-    """recall, f1, precision, roc_auc, avg_precision of one scored set."""
-    prf = evaluate.precision_recall_f1(scored).first()
-    points, p, n = evaluate.curve_summary(scored)
-    points = cut_lineage(points)
-    auc = evaluate.roc_auc(points, p, n).first().roc_auc
-    ap = evaluate.average_precision(points, p).first().average_precision
-    return {"recall": prf.recall, "f1": prf.f1, "precision": prf.precision, "roc_auc": auc, "avg_precision": ap}
-
-
-def validation_run(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> SweepRun:
-    """The split, model and validation scores at one label threshold."""
-    return run_threshold(training_rows(spark, data_dir), threshold)
+def validation_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """The validation rows at one label threshold, scored by the model of its train rows."""
+    run = sweep_thresholds(training_rows(spark, data_dir), [threshold])[0]
+    scored = cut_lineage(run.scored("validation"))
+    run.doc_terms.unpersist()
+    return scored
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation rows by actual and predicted label, all four cells."""
-    return evaluate.confusion_matrix(validation_run(spark, data_dir).validation)
+    return evaluate.confusion_matrix(validation_scores(spark, data_dir))
 
 
 def precision_recall_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of the toxic class on validation rows."""
-    return evaluate.precision_recall_f1(validation_run(spark, data_dir).validation)
+    return evaluate.precision_recall_f1(validation_scores(spark, data_dir))
 
 
 def _validation_points(spark: SparkSession, data_dir: str):
-    points, p, n = evaluate.curve_summary(validation_run(spark, data_dir).validation)
+    points, p, n = evaluate.curve_summary(validation_scores(spark, data_dir))
     return cut_lineage(points), p, n
 
 
@@ -369,22 +314,17 @@ SWEEP_SCHEMA = ("label_threshold double, train_rows bigint, validation_rows bigi
                 "val_avg_precision double")
 
 
-def sweep(frame: DataFrame, thresholds=DEFAULT_THRESHOLDS, seed: int = 42):
-    """Run every threshold; returns the runs and one metrics row per threshold.
+def sweep(frame: DataFrame, thresholds=DEFAULT_THRESHOLDS, seed: int = 42) -> tuple[list[tuple[SweepRun, dict]], list[tuple]]:
+    """Every threshold's run with its validation metrics, and the same as rows of ``SWEEP_SCHEMA``.
 
-    Thresholds are a short list given by the caller; each is its own set of
-    distributed jobs over the whole frame.
+    The texts are split into terms once for all thresholds.
     """
-    runs, rows = [], []
-    for t in thresholds:
-        run = run_threshold(frame, t, seed)
-        sizes = run.sizes
-        m = metrics(run.validation)
-        run.release()
-        runs.append((run, m))
-        rows.append((float(t), sizes.get("train", 0), sizes.get("validation", 0), sizes.get("test", 0),
-                     m["recall"], m["f1"], m["precision"], m["roc_auc"], m["avg_precision"]))
-    return runs, rows
+    runs = sweep_thresholds(frame, [float(t) for t in thresholds], seed)
+    found = list(zip(runs, validation_metrics(runs)))
+    for run in runs[:1]:
+        run.doc_terms.unpersist()
+    return found, [(run.threshold, run.sizes["train"], run.sizes["validation"], run.sizes["test"], m["recall"], m["f1"],
+                    m["precision"], m["roc_auc"], m["avg_precision"]) for run, m in found]
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, thresholds=DEFAULT_THRESHOLDS) -> DataFrame:
@@ -416,10 +356,12 @@ TEST_EVAL_SCHEMA = ("label_threshold double, test_recall double, test_f1 double,
 def test_evaluation(run: SweepRun, folder: str) -> dict:
     """Score the run's own test rows with its model; save the test curves."""
     scored = cut_lineage(run.scored("test"))
-    m = metrics(scored)
+    prf = evaluate.precision_recall_f1(scored).first()
     cm = evaluate.confusion_counts(scored).first()
     points, p, n = evaluate.curve_summary(scored)
     points = cut_lineage(points)
+    m = prf.asDict() | {"roc_auc": evaluate.roc_auc(points, p, n).first().roc_auc,
+                        "avg_precision": evaluate.average_precision(points, p).first().average_precision}
     evaluate.roc_curve(points, p, n).write.mode("overwrite").parquet(f"{folder}/test_roc_curve")
     evaluate.pr_curve(points, p).write.mode("overwrite").parquet(f"{folder}/test_pr_curve")
     return {"label_threshold": run.threshold, **{f"test_{k}": v for k, v in m.items()},

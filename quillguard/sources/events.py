@@ -45,11 +45,12 @@ def parse_events(df: DataFrame, payload: str = "payload", time_zone: str = "UTC"
     """
     # A one-element explode_outer keeps filters on the result from being
     # pushed below the parse, which would parse every payload twice.
-    # The parser stops at the end of the first value. As the only element of an
-    # array, a payload followed by other text or a second object does not parse.
-    whole = F.try_parse_json(F.when(F.rtrim(F.col(payload)).endswith("}"), F.concat(F.lit("["), payload, F.lit("]"))))
+    # The parser stops at the end of the first value. So a payload is parsed as the
+    # first of two elements, and the second, a digest, shows that it was one value.
+    digest = F.md5(F.col(payload))
+    whole = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), digest, F.lit('"]')))
     parsed = (df.select("*", F.explode_outer(F.array(whole)).alias("_a"))
-              .withColumn("_v", F.when(F.variant_get("_a", "$[1]", "variant").isNull(),
+              .withColumn("_v", F.when(F.try_variant_get("_a", "$[1]", "string") == digest,
                                        F.variant_get("_a", "$[0]", "variant"))))
     vv = F.col("_v")
     root_type = F.schema_of_variant(vv)

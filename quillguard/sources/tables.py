@@ -18,6 +18,14 @@ def read_table(spark: SparkSession, name_or_sql: str) -> DataFrame:
     return spark.table(text)
 
 
+def register_table(spark: SparkSession, name: str, path: str) -> None:
+    """Make the Parquet files at ``path`` readable by name; they stay where they are."""
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source="parquet")
+
+
 def replace_table(df: DataFrame, name: str, path: str | None = None,
                   partition_by: list[str] | None = None) -> DataFrame:
     """Create the namespace if missing, then create or replace a Parquet table.

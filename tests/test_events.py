@@ -84,10 +84,13 @@ def test_jobs_share_one_root_without_losing_rows(spark, scratch):
 def test_payload_must_be_one_object(spark):
     # Made-up payloads: text or a second object after the first, and an id of 44 digits.
     good = '{"id": %s, "message": "m", "ts": "2026-03-01 00:00:00"}'
-    rows = [good % 1 + " x", good % 1 + good % 2, good % 1 + ", " + good % 2, good % ("9" * 44), " " + good % 7 + " "]
-    got = ev.parse_events(spark.createDataFrame(list(enumerate(rows)), "seq long, payload string")).orderBy("seq").collect()
-    assert [r.reason for r in got] == ["malformed_json"] * 3 + [None] * 2
-    assert [r.id for r in got[3:]] == ["9" * 44, "7"]
+    bad = [good % 1 + " x", good % 1 + good % 2, good % 1 + ", " + good % 2, good % 1 + "],[{}", good % 1 + "]", good % 1 + ',"x"',
+           good % 1 + "\x0b", good % 1 + ",", "", " ", None, '"text"', "7", "null", "{", "[{}]"]
+    fine = [good % ("9" * 44), " " + good % 7 + " ", good % 8 + "\n", "\r\n\t" + good % 9 + "\t\r\n"]
+    rows = spark.createDataFrame(list(enumerate(bad + fine)), "seq long, payload string")
+    got = ev.parse_events(rows).orderBy("seq").collect()
+    assert [r.reason for r in got] == ["malformed_json"] * len(bad) + [None] * len(fine)
+    assert [r.id for r in got[len(bad):]] == ["9" * 44, "7", "8", "9"]
 
 
 def test_stream_equals_batch_decode(spark, scratch):
