@@ -17,14 +17,14 @@ DEFAULT_WAIT_S = 10
 LATENCY_BOUNDS = [0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0, float("inf")]
 
 
-def online_features(events: DataFrame, word: str = T.DEFAULT_WATCHED_WORD) -> DataFrame:
-    """Per decoded event: seq and the five online features, keyed by feature key.
+def online_features(events: DataFrame, keep: list[str] | None = None, word: str = T.DEFAULT_WATCHED_WORD) -> DataFrame:
+    """Per decoded event: seq and the five online features, keyed by feature key; ``keep`` names further columns.
 
     Stateless, so it runs unchanged on a stream and keeps late events.
     """
     m = F.col("message")
     return events.select(
-        "seq",
+        "seq", *(keep or []),
         T.feature_key("id").alias("feature_key"),
         m.alias("comment_text"),
         T.comment_length(m).alias("comment_length"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quillguard.operators import serving
@@ -10,10 +12,12 @@ from quillguard.plans.text_features import unicode_uppercase_ratio_sql
 from quillguard.plans.modeling import scoring_model
 from quillguard.sources import events as ev
 from quillguard.streaming import events as st
+from quillguard.streaming.store import FeatureStore
 
 TOPIC = "comment_events"
 TOPIC_FILE = "comment_events.parquet"
 REQUESTS = "api_requests"
+COMPACTED_BEFORE = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 # Each request encoded as its event JSON.
 EVENT_PUBLISH_SQL = """
@@ -94,6 +98,28 @@ SELECT DISTINCT ON (feature_key) feature_key, comment_text, comment_length, uppe
 FROM ({STREAM_FEATURES_SQL}) AS f ORDER BY feature_key, seq DESC
 """
 
+# Features of each id's newest event that no later write of its key holds.
+FEATURE_STORE_REPAIR_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (feature_key) * FROM ({STREAM_FEATURES_SQL}) ORDER BY feature_key, seq DESC),
+w AS (SELECT feature_key, max(written_at) AS written FROM feature_writes GROUP BY feature_key)
+SELECT f.feature_key, f.seq, e.arrival_ts, w.written IS NOT NULL AS stale, comment_text, comment_length, uppercase_ratio,
+       exclamation_count, toxic_word_count
+FROM f JOIN comment_events AS e USING (seq) LEFT JOIN w ON w.feature_key = f.feature_key
+WHERE w.written IS NULL OR w.written < e.arrival_ts
+"""
+
+# The store after the whole topic, with changes before April in the snapshot.
+FEATURE_STORE_COMPACTION_SQL = f"""
+SELECT DISTINCT ON (feature_key) feature_key, comment_text, comment_length, uppercase_ratio, exclamation_count, toxic_word_count,
+       e.arrival_ts < TIMESTAMPTZ '2026-04-01 00:00:00+00' AS from_snapshot
+FROM ({STREAM_FEATURES_SQL}) AS f JOIN comment_events AS e USING (seq) ORDER BY feature_key, seq DESC
+"""
+
+# Every request as it comes back from the topic.
+BROKER_ROUNDTRIP_SQL = """
+SELECT request_id AS id, user_id, message, date_trunc('second', received_at) AS ts FROM api_requests
+"""
+
 # Each request with its stored text, or a miss.
 FEATURE_LOOKUP_SQL = f"""
 WITH store AS ({ONLINE_FEATURE_STREAM_SQL})
@@ -121,6 +147,43 @@ def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return events
 
 
+def broker_roundtrip(spark: SparkSession, data_dir: str, topic: str = "raw_data", folder: str | None = None,
+                     format: str = "parquet", write_options: dict[str, str] | None = None,
+                     read_options: dict[str, str] | None = None, publish: bool = True) -> DataFrame:
+    """Publish every request to a topic and consume the topic as a stream from its first record.
+
+    Without options the topic is a folder. With them, ``format`` is a message
+    broker's, and the options name its servers, topic and first offset. Pass
+    the same ``folder`` and ``publish=False`` to go on consuming after a stop.
+    """
+    folder = folder or work_folder(spark, "broker_roundtrip")
+    path = None if write_options or read_options else f"{folder}/topics/{topic}"
+    zone = session_time_zone(spark)
+    if publish:
+        ev.publish_events(ev.encode_requests(table(spark, data_dir, REQUESTS), zone), path, format, write_options)
+    messages = ev.read_messages_stream(spark, path, format, read_options)
+    run_to_end(st.start_consume(messages, f"{folder}/events", f"{folder}/_checkpoint", time_zone=zone))
+    return st.read_batches(spark, f"{folder}/events", f"{st.MESSAGE_SCHEMA}, batch_id int").drop("batch_id")
+
+
+def feature_store_repair(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the features of comments whose newest event never reached the store.
+
+    ``folder`` holds the store and the log of repairs; a second run on it finds nothing.
+    """
+    folder = folder or work_folder(spark, "feature_store_repair")
+    return FeatureStore(folder).repair(decoded_events(spark, data_dir), table(spark, data_dir, "feature_writes"), f"{folder}/write_log")
+
+
+def feature_store_compaction(spark: SparkSession, data_dir: str, before: dt.datetime = COMPACTED_BEFORE,
+                             folder: str | None = None) -> DataFrame:
+    """Fill the store from the topic, fold changes that arrived before an instant into a snapshot, and read both."""
+    store = FeatureStore(folder or work_folder(spark, "feature_store_compaction"))
+    store.append(serving.online_features(decoded_events(spark, data_dir), ["arrival_ts"]), "backfill")
+    store.compact(spark, before)
+    return store.read(spark).select(*serving.FEATURE_COLUMNS, "from_snapshot")
+
+
 def event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic from its first record, decode it, quarantine bad records."""
     sinks = st.EventSinks(work_folder(spark, "event_decode"))

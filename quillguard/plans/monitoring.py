@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from quillguard.functions import text as T
 from quillguard.operators import curate, drift, serving, threads
 from quillguard.operators.timeline import with_latest_before
+from quillguard.plans import curation, events
 from quillguard.plans.common import session_time_zone, table
 from quillguard.plans.modeling import fit_on_training_rows
+from quillguard.plans.text_features import unicode_uppercase_ratio_sql
 from quillguard.sources import events as ev
 from quillguard.sources import tables
 
@@ -19,6 +21,16 @@ DRIFT_FEATURES = ["comment_length", "exclamation_count", "uppercase_ratio"]
 WAIT_LIMITS_S = (1, 5, 10)
 RETRY_WITHIN_S = 60
 
+
+
+def long_features_sql(text: str, day: str, source: str) -> str:
+    """A row per text and drift feature, for SQL."""
+    cells = {"comment_length": f"length({text})", "exclamation_count": f"length({text}) - length(replace({text}, '!', ''))",
+             "uppercase_ratio": unicode_uppercase_ratio_sql(text)}
+    return " UNION ALL ".join(f"SELECT {day} AS day, '{name}' AS feature, CAST({cell} AS DOUBLE) AS value FROM {source}"
+                              for name, cell in cells.items())
+
+
 SCORECARD_METRICS = ["test_recall", "test_f1", "test_precision", "test_roc_auc", "test_avg_precision"]
 
 # Comments, scored comments and toxic comments per article; rows with equal id count once.
@@ -60,6 +72,43 @@ FROM s LEFT JOIN e USING (model_name, version) GROUP BY ALL
 """
 
 
+# Greatest distance between the shares of a day's events and of gold rows up to any value.
+FEATURE_DRIFT_SQL = f"""
+WITH gold AS ({long_features_sql("comment_text", "0", f"({curation.SILVER_BUILD_SQL}) AS g WHERE comment_text IS NOT NULL")}),
+live AS ({long_features_sql("message", "CAST(arrival_ts AT TIME ZONE 'UTC' AS DATE)", f"({events.EVENT_DECODE_SQL}) AS e")}),
+v AS (SELECT DISTINCT feature, value FROM (SELECT * FROM gold UNION ALL SELECT * FROM live)),
+b AS (SELECT feature, value, count(*) AS n FROM gold GROUP BY ALL),
+base AS (SELECT v.feature, v.value, sum(coalesce(n, 0)) OVER w / sum(coalesce(n, 0)) OVER (PARTITION BY v.feature) AS share
+         FROM v LEFT JOIN b USING (feature, value) WINDOW w AS (PARTITION BY v.feature ORDER BY v.value)),
+d AS (SELECT day, feature, value, count(*) AS n FROM live GROUP BY ALL),
+days AS (SELECT day, feature, sum(n) AS size FROM d GROUP BY ALL),
+own AS (SELECT days.day, days.feature, size, base.share, sum(coalesce(n, 0)) OVER (PARTITION BY days.day, days.feature ORDER BY base.value) / size AS mine
+        FROM days JOIN base USING (feature) LEFT JOIN d ON d.day = days.day AND d.feature = days.feature AND d.value = base.value)
+SELECT day, feature, CAST(max(size) AS BIGINT) AS event_count, max(abs(mine - share)) AS drift FROM own GROUP BY ALL
+"""
+
+# Share of writes that followed the latest event of their key within each limit.
+FEATURE_FRESHNESS_SQL = f"""
+WITH {events.PARSED_EVENTS_CTE},
+a AS (SELECT 'comment:' || json_extract_string(p.payload, '$.id') AS feature_key, p.arrival_ts FROM parsed AS p
+      WHERE reason IS NULL OR reason = 'bad_ts'),
+m AS (SELECT w.written_at, epoch_us(w.written_at) - epoch_us(a.arrival_ts) AS delay
+      FROM feature_writes AS w ASOF LEFT JOIN a ON w.feature_key = a.feature_key AND w.written_at >= a.arrival_ts)
+SELECT date_trunc('hour', written_at) AS hour, count(*) AS write_count, count(*) FILTER (WHERE delay IS NULL) AS unmatched_count,
+       avg(CAST(delay <= 1000000 AS INTEGER)) AS within_1s, avg(CAST(delay <= 5000000 AS INTEGER)) AS within_5s,
+       avg(CAST(delay <= 10000000 AS INTEGER)) AS within_10s
+FROM m GROUP BY ALL
+"""
+
+# Threads found by walking down from the roots; for comments whose replies form no loop.
+THREAD_TOXICITY_SQL = """
+WITH RECURSIVE c AS (SELECT DISTINCT ON (id) id, parent_id, coalesce(toxicity >= 0.5 AND NOT isnan(toxicity), false) AS toxic FROM raw_comments),
+t AS (SELECT id AS thread_id, id, 0 AS depth, toxic FROM c WHERE parent_id IS NULL OR parent_id NOT IN (SELECT id FROM c)
+      UNION ALL SELECT t.thread_id, c.id, t.depth + 1, c.toxic FROM t JOIN c ON c.parent_id = t.id)
+SELECT thread_id, count(*) AS comment_count, max(depth) AS max_depth, count(*) FILTER (WHERE toxic) AS toxic_count FROM t GROUP BY thread_id
+"""
+
+
 def drift_report(comments: DataFrame, topic: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """Per day of arrival and feature, how far live comments lie from the gold comments."""
     def measured(text: str) -> list:
@@ -82,8 +131,8 @@ def freshness_report(topic: DataFrame, writes: DataFrame) -> DataFrame:
 
     A write's event is the latest one of its key that had arrived by then.
     """
-    events = ev.parse_events(topic).filter(F.col("reason").isNull() | (F.col("reason") == "bad_ts"))
-    arrived = events.select(T.feature_key("id").alias("feature_key"), F.col("arrival_ts").alias("at"), F.lit(0).alias("is_write"))
+    usable = ev.parse_events(topic).filter(F.col("reason").isNull() | (F.col("reason") == "bad_ts"))
+    arrived = usable.select(T.feature_key("id").alias("feature_key"), F.col("arrival_ts").alias("at"), F.lit(0).alias("is_write"))
     both = arrived.unionByName(writes.select("feature_key", F.col("written_at").alias("at"), F.lit(1).alias("is_write")))
     found = with_latest_before(both, ["feature_key"], "at", F.when(F.col("is_write") == 0, F.col("at")), "arrived", F.col("is_write"))
     delay = F.unix_micros("at") - F.unix_micros("arrived")

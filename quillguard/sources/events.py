@@ -118,13 +118,26 @@ def encode_requests(requests: DataFrame, time_zone: str = "UTC") -> DataFrame:
     return requests.select("request_id", "received_at", F.to_json(body).alias("value"))
 
 
-def publish_events(events: DataFrame, path: str) -> None:
-    """Append encoded events to an event folder, keyed by id.
+def publish_events(events: DataFrame, path: str | None = None, format: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Append encoded events to a topic, keyed by id.
 
-    A Kafka topic takes the same ``key``/``value`` columns with
-    ``write.format("kafka")`` when the connector is on the classpath.
+    The topic is an event folder at ``path``, or whatever ``format`` and its
+    ``options`` name: a message broker's connector takes the same columns.
     """
-    events.select(F.col("request_id").alias("key"), "value").write.mode("append").parquet(path)
+    records = events.select(F.col("request_id").alias("key"), "value")
+    records.write.format(format).options(**(options or {})).mode("append").save(path)
+
+
+def read_messages_stream(spark: SparkSession, path: str | None = None, format: str = "parquet",
+                         options: dict[str, str] | None = None) -> DataFrame:
+    """Stream a topic of published events as ``payload``, with format and options handed on unchanged.
+
+    Folders need a schema; a broker's connector brings its own.
+    """
+    reader = spark.readStream.format(format).options(**(options or {}))
+    if path:
+        reader = reader.schema("key string, value string")
+    return reader.load(path).select(F.col("value").cast("string").alias("payload"))
 
 
 def read_topic_stream(spark: SparkSession, folder: str, file_glob: str | None = None,

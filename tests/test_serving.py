@@ -42,7 +42,7 @@ def test_stream_timeouts_equal_batch(spark, scratch):
     writes.write.parquet(f"{scratch}/wr")
     q = rs.start_request_timeouts(spark.readStream.schema(rs.REQUEST_SCHEMA).parquet(f"{scratch}/req"),
                                   spark.readStream.schema(rs.WRITE_SCHEMA).parquet(f"{scratch}/wr"),
-                                  f"{scratch}/out", delay="5 seconds")
+                                  f"{scratch}/out", delay_s=5)
     q.awaitTermination()
     streamed = sorted(map(tuple, rs.resolved_requests(spark, f"{scratch}/out").collect()))
     batch = sorted(map(tuple, serving.request_timeouts(reqs, writes).collect()))
@@ -60,7 +60,7 @@ def test_timeouts_wait_for_the_slower_input(spark, scratch):
         rs.start_request_timeouts(
             spark.readStream.schema(rs.REQUEST_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/req"),
             spark.readStream.schema(rs.WRITE_SCHEMA).parquet(f"{scratch}/wr"),
-            f"{scratch}/out", delay="5 seconds").awaitTermination()
+            f"{scratch}/out", delay_s=5).awaitTermination()
 
     _requests(spark, late[:6]).coalesce(1).write.parquet(f"{scratch}/req")
     run()
@@ -73,6 +73,21 @@ def test_timeouts_wait_for_the_slower_input(spark, scratch):
     assert got == sorted(map(tuple, serving.request_timeouts(_requests(spark, late), _writes(spark, written)).collect()))
 
 
+def test_late_and_reordered_rows_give_the_batch_result(spark, scratch):
+    """Requests 1,000 s late, writes out of order within the delay, and one file per batch."""
+    asked = [[("a", None, 2000), ("b", None, 2000), ("r", 30, 2000)], [("c", None, 1000), ("d", None, 1000), ("c", None, 1000), ("e", -1, 0)],
+             [("tick", None, 100000)], [("tick", None, 100001)]]
+    written = [[("a", 2009), ("c", 1004)], [("a", 2003), ("r", 2029)], [("r", 2011), ("end", 100000)], [("end", 100001)]]
+    for i, (requests, writes) in enumerate(zip(asked, written)):
+        _requests(spark, requests).coalesce(1).write.mode("append").parquet(f"{scratch}/req")
+        _writes(spark, writes).coalesce(1).write.mode("append").parquet(f"{scratch}/wr")
+        rs.start_request_timeouts(spark.readStream.schema(rs.REQUEST_SCHEMA).parquet(f"{scratch}/req"),
+                                  spark.readStream.schema(rs.WRITE_SCHEMA).parquet(f"{scratch}/wr"), f"{scratch}/out").awaitTermination()
+    batch = serving.request_timeouts(_requests(spark, sum(asked[:2], [])), _writes(spark, sum(written, [])))
+    key = lambda r: (r[0], r[1], r[2])
+    assert sorted(map(tuple, rs.resolved_requests(spark, f"{scratch}/out").collect()), key=key) == sorted(map(tuple, batch.collect()), key=key)
+
+
 def test_late_requests_are_counted(spark, scratch):
     for start in (1000, 0):  # the older file arrives last
         _requests(spark, [(f"r{start + i}", None, start + i) for i in range(5)]).coalesce(1).write.mode(
