@@ -12,6 +12,7 @@ holds these strings, or a backslash, they are escaped and can be restored.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
@@ -65,6 +66,8 @@ class Codec:
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # The template's own strings come back with every turn.
+        self.encode_template = functools.lru_cache(4096)(self.encode)
 
     def encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -104,7 +107,7 @@ class PrefixTree:
         below = parent.children if parent else self.roots
         if (role, text) not in below:
             head, body = OPEN + escape(role) + ROLE_END, escape(text)
-            turn = Turn(parent, self.codec.encode(head), self.codec.encode(body), self.codec.encode(CLOSE),
+            turn = Turn(parent, self.codec.encode_template(head), self.codec.encode(body), self.codec.encode_template(CLOSE),
                         role == LEARNED_ROLE)
             self.tokens += turn.size()
             below[role, text] = turn

@@ -69,8 +69,10 @@ def fingerprints(rows: DataFrame, keys: list[str], lexicon: DataFrame) -> DataFr
     found = terms.join(known, "term", "left").groupBy(*keys).agg(
         F.count_if("known").alias("_known"), F.bit_xor(F.when(F.col("term").isNotNull(), mark)).alias("_all"), *hashes)
     subsets = F.concat(*(_digits(f"_{bits}_{s}") for bits in SAMPLES for s in range(SUBSETS)))
+    # All 64 bits, over as many subsets as they fill, so that unrelated texts don't meet by chance.
+    everything = F.coalesce(F.lpad(F.hex("_all"), 16, "0"), F.lit("-" * 16))
     return found.select(*keys, F.when(F.col("_known") > 0, subsets).otherwise(
-        F.repeat(_digits("_all"), F.lit(len(hashes)))).alias("fingerprint"))
+        F.repeat(everything, F.lit(len(hashes) * HASH_DIGITS // 16))).alias("fingerprint"))
 
 
 def _sampled(bits: int) -> Column:

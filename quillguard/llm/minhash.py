@@ -5,7 +5,8 @@ of the shingles gives two values, the smallest and the largest, so a signature
 needs half the permutations that minima alone would. Signatures are cut into
 bands; documents that agree on a band are candidates. Candidates are gathered
 by the connected components of these agreements, not as pairs, and within a
-component every pair of sets that could be similar enough is compared in full.
+component every pair of sets that could be similar enough is compared in full;
+the rarest shingles of each tell which could.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ MOST_MISSED = 1e-5
 # Shingles compared in one task; larger components are compared in blocks.
 BLOCK_SHINGLES = 2_000_000
 
+# Up to this many sets, comparing all is faster than looking for those that can be similar.
+FEW_SETS = 40
+
 _RANDOM = np.random.default_rng(20_240_601)
 _FACTORS = (_RANDOM.integers(0, 2 ** 31, PERMUTATIONS, np.uint32) << 1) | 1
 _SHIFTS = _RANDOM.integers(0, 2 ** 32, PERMUTATIONS, np.uint32)
@@ -105,11 +109,40 @@ def signed_documents(documents: DataFrame, percent: int = LEAST_PERCENT) -> Data
         sign, "doc_id long, n_shingles long, set_digest binary, bands array<long>")
 
 
+class RareFirst:
+    """Which of many sets may be similar, by the rarest elements of each.
+
+    Two sets that share ``percent`` of their elements have one in common among
+    the rarest of each, however few these are: if all of them differed, too few
+    would be left. So pages that share only a template never meet.
+    """
+
+    def __init__(self, codes: np.ndarray, starts: np.ndarray, percent: int) -> None:
+        rarity = np.argsort(np.argsort(np.bincount(codes), kind="stable"))[codes]
+        sizes = np.diff(starts)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        by_rarity = np.lexsort((rarity, owner))
+        place = np.arange(len(codes)) - starts[:-1][owner]
+        first = place <= (sizes - -(-sizes * percent // 100))[owner]
+        self.elements, self.sets = codes[by_rarity][first], owner[first]
+        self.of_set = np.searchsorted(self.sets, np.arange(len(sizes) + 1))
+        by_element = np.argsort(self.elements, kind="stable")
+        self.holders = self.sets[by_element]
+        self.of_element = np.searchsorted(self.elements[by_element], np.arange(len(codes) + 1))
+
+    def after(self, i: int, end: int) -> np.ndarray:
+        """Sets from ``i + 1`` up to ``end`` that may be similar to set ``i``."""
+        found = [self.holders[self.of_element[e]:self.of_element[e + 1]] for e in self.elements[self.of_set[i]:self.of_set[i + 1]]]
+        found = np.unique(np.concatenate(found))
+        return found[(found > i) & (found < end)]
+
+
 def link_sets(sets: list[np.ndarray], percent: int = LEAST_PERCENT) -> np.ndarray:
     """For each set, the place of the first set of its component of similar sets.
 
-    Every set is compared with all that are at most as much larger as the
-    similarity allows, on their full content.
+    Every set is compared on its full content with all that can be similar and
+    are not linked with it yet. In a few sets that is every one of about its
+    size; among many, those that share one of its rarest elements.
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
     sizes = np.array([len(sets[i]) for i in order])
@@ -118,15 +151,20 @@ def link_sets(sets: list[np.ndarray], percent: int = LEAST_PERCENT) -> np.ndarra
     marked = np.zeros(len(codes), np.uint8)
     ends = np.searchsorted(sizes * percent, sizes * 100, side="right")
     group = np.arange(len(sets))
+    possible = RareFirst(codes, starts, percent) if len(sets) > FEW_SETS else None
     for i in range(len(sets) - 1):
-        if ends[i] <= i + 1:
+        others = possible.after(i, ends[i]) if possible else np.arange(i + 1, ends[i])
+        others = others[group[others] != group[i]]
+        if not len(others):
             continue
         own = codes[starts[i]:starts[i + 1]]
         marked[own] = 1
-        shared = np.add.reduceat(marked[codes[starts[i + 1]:starts[ends[i]]]],
-                                 starts[i + 1:ends[i]] - starts[i + 1], dtype=np.int64)
+        lengths = sizes[others]
+        at = np.cumsum(lengths) - lengths
+        content = np.arange(lengths.sum()) + np.repeat(starts[others] - at, lengths)
+        shared = np.add.reduceat(marked[codes[content]], at, dtype=np.int64)
         marked[own] = 0
-        near = i + 1 + np.flatnonzero(100 * shared >= percent * (sizes[i] + sizes[i + 1:ends[i]] - shared))
+        near = others[100 * shared >= percent * (sizes[i] + lengths - shared)]
         joined = np.unique(group[near])
         joined = joined[joined != group[i]]
         if len(joined):

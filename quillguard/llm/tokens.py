@@ -66,7 +66,8 @@ class WordIds(dict):
             found = self.value(self.tokenizer.encode(word, add_special_tokens=False).ids)
         elif lower != word:
             found = self[lower]
-        elif word[-1:] in (".", ",") and word[-2:-1].isalnum():
+        elif word[-1:] in (".", ",") and word[-2:-1].isascii() and word[-2:-1].isalnum():
+            # Other letters may end in a mark that goes with the full stop.
             found = self[word[:-1]] + self[word[-1]]
         else:
             found = self.value(self.tokenizer.encode(word, add_special_tokens=False).ids)

@@ -56,8 +56,18 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, r
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def arrow_uri(uri: str) -> str:
+    """The address by which Arrow knows a folder that Hadoop calls ``uri``."""
+    scheme, colon, rest = uri.partition(":")
+    if scheme in ("s3a", "s3n"):
+        return f"s3:{rest}"
+    if scheme in ("abfss", "wasbs"):
+        return f"abfs:{rest}"
+    return f"file:///dbfs/{rest.lstrip('/')}" if scheme == "dbfs" else uri
+
+
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(arrow_uri(uri))
 
 
 def _write_package(uri: str, rows: Iterator[tuple], date: str, package_bytes: int) -> int:

@@ -330,3 +330,45 @@ def test_no_operator_writes_outside_the_shared_folder(spark, docs):
     before = set(os.listdir("."))
     exact_dedup.deduplicate_table(docs).count()
     assert set(os.listdir(".")) == before
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_many_sets_are_linked_as_if_all_were_compared(monkeypatch, percent):
+    rng = np.random.default_rng(percent)
+    template = np.arange(100)
+    sets = [np.unique(np.concatenate([template[rng.random(100) < 0.98], rng.integers(1000, 10 ** 6, 90)])) for _ in range(60)]
+    sets += [np.unique(np.where(rng.random(len(s)) < rng.choice([0.02, 0.08, 0.12]), rng.integers(10 ** 7, 10 ** 8, len(s)), s))
+             for s in sets[:40] for _ in range(3)] + sets[:5] + [np.array([5]), np.array([5]), np.array([5, 6])]
+    found = minhash.link_sets(sets, percent)
+    monkeypatch.setattr(minhash, "FEW_SETS", 10 ** 6)
+    assert (found == minhash.link_sets(sets, percent)).all() and 30 < len(set(found)) < len(sets) - 20
+
+
+def test_pages_of_one_template_are_not_compared():
+    rng = np.random.default_rng(1)
+    sets = [np.concatenate([np.arange(200), rng.integers(1000, 2 ** 40, 200)]) for _ in range(3000)]
+    sets = [np.unique(s) for s in sets]
+    starts = np.cumsum([0, *map(len, sets)])
+    possible = minhash.RareFirst(np.unique(np.concatenate(sets), return_inverse=True)[1], starts, 80)
+    assert sum(len(possible.after(i, len(sets))) for i in range(len(sets))) < 100
+
+
+def test_token_ids_before_full_stops_are_the_librarys():
+    known = tokens.WordIds(vocabulary_path())
+    words = [f"ab{chr(c)}{mark}" for c in range(0x30000) if chr(c).isalnum() and not 0x3400 <= c < 0xA000 and not 0xAC00 <= c < 0xD7A4
+             and c < 0x20000 for mark in ".,"]
+    want = known.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+    assert [w for w, e in zip(words, want) if known[w] != known.value(e.ids)] == []
+
+
+def test_unrelated_texts_without_telling_terms_differ(spark):
+    rows = spark.createDataFrame([(i, f"word{i}") for i in range(600)], "doc_id long, text string")
+    none = spark.createDataFrame([], "term long")
+    found = imatch.fingerprints(rows, ["doc_id"], none)
+    assert found.select("fingerprint").distinct().count() == 600
+    assert {len(r.fingerprint) for r in found.collect()} == {len(imatch.SAMPLES) * imatch.SUBSETS * imatch.HASH_DIGITS}
+
+
+def test_hadoop_addresses_are_known_to_arrow():
+    assert [warc.arrow_uri(u) for u in ("s3a://b/x", "file:/tmp/x", "hdfs://n:1/x", "dbfs:/x", "/tmp/x")] == [
+        "s3://b/x", "file:/tmp/x", "hdfs://n:1/x", "file:///dbfs/x", "/tmp/x"]
