@@ -43,14 +43,15 @@ def dedup_by_text(df: DataFrame, text: str = TEXT, prefer: list[str] | None = No
     The survivor is the row with the smallest value of ``prefer`` (default:
     the other columns in order), so reruns and retried tasks keep the same
     row. The aggregation runs map-side first, so a text repeated in a large
-    share of the rows is reduced before the shuffle.
+    share of the rows is reduced before the shuffle. Rows are grouped by a digest
+    of the text, so sorting and shuffling compare short keys.
     """
     others = [c for c in df.columns if c != text]
     order = prefer if prefer is not None else others
     rest = [c for c in others if c not in order]
-    best = F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_best")
-    out = df.groupBy(text).agg(best)
-    return out.select(*[F.col(text) if c == text else F.col(f"_best.{c}").alias(c) for c in df.columns])
+    best = F.min(F.struct(*[F.col(c) for c in [*order, *rest, text]])).alias("_best")
+    out = df.groupBy(F.sha2(F.col(text), 256).alias("_digest")).agg(best)
+    return out.select(*[F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
 def silver_project(df: DataFrame) -> DataFrame:

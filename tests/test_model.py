@@ -107,6 +107,8 @@ def test_broadcast_and_salted_joins_agree(spark):
                                 broadcast_rows=1, salts=8).drop("is_hot").collect())
     assert sorted((r.k, r.v, r.w) for r in plain) == sorted((r.k, r.v, r.w) for r in salted)
     assert len(salted) == 2000
+    long_keys = lookup_join(big, small, "k", hot=F.col("is_hot"), salt_source=F.col("v"), broadcast_key_bytes=4, salts=8)
+    assert sorted((r.k, r.v, r.w) for r in long_keys.collect()) == sorted((r.k, r.v, r.w) for r in plain)
 
 
 def test_ml_estimator_wraps_the_model(spark):
