@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from quillguard.llm.common import stored, table
 from quillguard.llm.tokens import vocabulary_path
+from quillguard.session import spread
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -232,7 +233,7 @@ def aligned_chunks(documents: DataFrame, path_a: str, path_b: str, chunk_chars:
         if texts:
             yield finished(doc_ids, texts)
 
-    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(align, CHUNK_SCHEMA)
+    return spread(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))).mapInArrow(align, CHUNK_SCHEMA)
 
 
 def _with_counts(chunk: pa.Table, counts: pa.Table) -> pa.Table:

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillguard.llm.common import stored, table
+from quillguard.session import spread
 
 LEAST_COUNT = 100
 LONGEST = 5
@@ -245,7 +246,7 @@ def collocations(documents: DataFrame, least: int = LEAST_COUNT, most: int = MOS
     piece. Null texts are empty, a null language is ``und``, repeated rows count
     as often as they occur, and an empty table gives no phrases.
     """
-    texts = documents.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = spread(documents.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text")))
     edges = graph_edges(texts, frequent_cells(texts, least))
     return best_phrases(scored_phrases(stored(phrase_counts(edges, least), "phrases")), most)
 
