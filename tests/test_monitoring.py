@@ -69,7 +69,7 @@ def test_latest_before_crosses_spans(spark, span_s):
 
 
 def test_writes_match_their_latest_event(spark):
-    def payload(i, **more):
+    def payload(i):
         return '{"id": "%s", "message": "m", "ts": "bad"}' % i
 
     topic = spark.createDataFrame([(s, T0 + dt.timedelta(seconds=at), p) for s, at, p in [
