@@ -69,12 +69,13 @@ def _hot(n_docs: int) -> Column:
 
 
 def weigh_terms(doc_terms: DataFrame, vocabulary: DataFrame, key: str, n_docs: int,
-                vocab_rows: int | None = None) -> DataFrame:
+                vocab_rows: int | None = None, carry: list[str] | None = None) -> DataFrame:
     """Add ``weight``: tf * idf, L2-normalised per document; unknown terms dropped.
 
-    The norm is a window over the document's own rows.
+    The norm is a window over the document's own rows. ``carry`` names further
+    vocabulary columns to add.
     """
-    joined = lookup_join(doc_terms, vocabulary.select("term", "doc_freq", "idf"), "term",
+    joined = lookup_join(doc_terms, vocabulary.select("term", "doc_freq", "idf", *(carry or [])), "term",
                          hot=_hot(n_docs), salt_source=F.col(key), lookup_rows=vocab_rows)
     x = F.col("tf") * F.col("idf")
     norm = F.sqrt(F.sum(x * x).over(Window.partitionBy(key)))
@@ -159,6 +160,21 @@ class NaiveBayesModel:
         dt = document_terms(keyed, KEY, text_col, normalized=not self.normalize_text)
         return self.attach_scores(keyed, self.document_scores(dt, KEY), KEY).drop(KEY)
 
+    def toxic_terms(self, docs: DataFrame, text: str, key: str, most: int = 5, decimals: int = 9) -> DataFrame:
+        """(key, position, term, contribution): the terms that raise each document's score most.
+
+        A contribution is the term's part in the sum behind ``z``, rounded. Ties go
+        by term; documents without a raising term have no row.
+        """
+        ratio = self.terms.withColumn("log_ratio", F.col("log_prob_1") - F.col("log_prob_0"))
+        dt = document_terms(docs, key, F.col(text), normalized=not self.normalize_text)
+        weighted = weigh_terms(dt, ratio, key, self.n_docs, self.vocab_size, ["log_ratio"])
+        raising = (weighted.select(key, "term", F.round(F.col("weight") * F.col("log_ratio"), decimals).alias("contribution"))
+                   .filter("contribution > 0"))
+        order = Window.partitionBy(key).orderBy(F.desc("contribution"), "term")
+        return (raising.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= most)
+                .select(key, "position", "term", "contribution"))
+
     def save(self, path: str) -> None:
         """Write the term table, class table and metadata under ``path``."""
         spark = self.terms.sparkSession

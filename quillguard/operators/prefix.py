@@ -82,8 +82,9 @@ def running_totals(df: DataFrame, range_value: Column, order: list[Column],
         *[F.coalesce(F.sum(f"_rs_{k}").over(before), F.lit(0)).alias(f"_os_{k}") for k in sums],
         *[F.max(f"_rm_{k}").over(before).alias(f"_om_{k}") for k in maxes],
     )
-    # One row per range and group: bounded by the range count, safe to broadcast.
-    joined = ranged.join(F.broadcast(offsets), keys, "left")
+    # One row per range: bounded by the range count, safe to broadcast. With groups
+    # there may be many more, so Spark chooses by their size.
+    joined = ranged.join(offsets if partition else F.broadcast(offsets), keys, "left")
 
     inside = Window.partitionBy(*keys).orderBy(*order)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
