@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quillguard.operators import curate, quality
 from quillguard.plans.common import table, work_folder
 from quillguard.sources.csv import bronze_ingest as land_bronze
+from quillguard.sources.incremental import CuratedTables, load_by_month
 from quillguard.sources.tables import replace_table
 
 RAW = "raw_comments"
@@ -80,6 +81,20 @@ DATASET_SHAPE_SQL = "SELECT count(*) AS row_count, 15 AS column_count FROM raw_c
 DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM raw_comments"
 
 
+# What each month's load adds to silver: texts whose first valid row lies in it. Undated rows come last.
+INCREMENTAL_CURATION_SQL = f"""
+WITH r AS (SELECT coalesce(CAST(date_trunc('month', created_date AT TIME ZONE 'UTC') AS DATE), DATE '9999-01-01') AS m, comment_text,
+                  {" AND ".join(f"coalesce({c} >= 0 AND NOT isnan({c}), false)" for c in curate.SCORE_COLUMNS)} AS valid
+           FROM raw_comments),
+t AS (SELECT comment_text, min(m) AS m FROM r WHERE valid GROUP BY comment_text),
+a AS (SELECT m, count(*) AS added FROM t GROUP BY m),
+l AS (SELECT m, count(*) AS n, count(*) FILTER (NOT valid) AS invalid FROM r GROUP BY m)
+SELECT nullif(m, DATE '9999-01-01') AS load_month, n AS row_count, invalid AS invalid_count, coalesce(added, 0) AS added_count,
+       n - invalid - coalesce(added, 0) AS duplicate_count, CAST(sum(coalesce(added, 0)) OVER (ORDER BY m) AS BIGINT) AS silver_count
+FROM l LEFT JOIN a USING (m)
+"""
+
+
 def score_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw comments whose seven scores are all present and non-negative."""
     return curate.score_filter(table(spark, data_dir, RAW))
@@ -134,6 +149,14 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate.distinct_rows(table(spark, data_dir, RAW))
 
 
+def incremental_curation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Fold the raw comments month by month into the silver and gold tables under ``folder``; reports every load.
+
+    Running it again on the same folder adds nothing to the tables.
+    """
+    return load_by_month(table(spark, data_dir, RAW), CuratedTables(folder or work_folder(spark, "incremental_curation")))
+
+
 class CurationResult:
     """Outcome of one curation run: the gold table and the validation verdict."""
 
