@@ -74,7 +74,8 @@ class CuratedTables:
         curate.gold_features(silver).write.parquet(f"{folder}/gold")
         added = silver.count()
         note = (month, found.rows, found.rows - found.valid, added, found.valid - added, held + added, number + 1, folder)
-        spark.createDataFrame([note], NOTE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/loads")
+        fields = [F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(note, (c.split() for c in NOTE_SCHEMA.split(", ")))]
+        spark.range(1, numPartitions=1).select(*fields).write.mode("append").parquet(f"{self.root}/loads")
 
 
 def load_by_month(comments: DataFrame, tables: CuratedTables, posted: str = "created_date") -> DataFrame:
