@@ -48,3 +48,7 @@ def test_a_lookup_broadcasts_no_store_above_the_threshold(spark, scratch):
         assert found.filter("found").count() == 5
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_batch_prediction_decodes_the_topic_once(spark, sf001):
+    assert "payload:string" not in _plan(serving.batch_predict(spark, sf001))
