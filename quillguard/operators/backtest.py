@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillguard.functions.keys import row_key
 from quillguard.operators.evaluate import metrics_by_group
 from quillguard.operators.naive_bayes import KEY, document_terms
-from quillguard.operators.sweep import PARTS, TEST, TRAIN, fit_thresholds
+from quillguard.operators.sweep import PARTS, TEST, TRAIN, fit_together
 from quillguard.operators.training import SCORE, TEXT
 from quillguard.session import cut_lineage
 
@@ -23,8 +21,8 @@ def monthly_backtest(comments: DataFrame, threshold: float = 0.5, posted: str =
 
     Rows lacking a time, a text or a score are left out, and repeats within a
     month or within the training rows count once. Texts are split into terms
-    once, and all months' models are fitted in one pass, as columns of one term
-    table. Months whose training rows lack a label have no metrics.
+    once, and all months' models are fitted in one pass and score in another, as
+    columns of one term table. Months whose training rows lack a label have no metrics.
     """
     spark = comments.sparkSession
     usable = comments.filter(F.col(posted).isNotNull() & F.col(TEXT).isNotNull() & F.col(SCORE).isNotNull() & ~F.isnan(SCORE))
@@ -50,14 +48,14 @@ def _metrics(documents: DataFrame, months: list, trained: dict, threshold: float
              for i, m in enumerate(months)]
     doc_terms = document_terms(documents, KEY, F.col(TEXT), carry=[SCORE, "months"]).persist()
     sizes = [{TRAIN: {0: trained[m][0] - trained[m][1], 1: trained[m][1]}} for m in months]
-    models = fit_thresholds(doc_terms.select(KEY, SCORE, "term", "tf", *parts), [threshold] * len(months), sizes)
+    models = fit_together(doc_terms.select(KEY, SCORE, "term", "tf", *parts), [threshold] * len(months), sizes)
 
-    def scored(month, model) -> DataFrame:
-        now = F.array_contains("months", F.lit(month))
-        rows = documents.filter(now).select(KEY, F.lit(month).alias("month"), (F.col(SCORE) >= threshold).cast("int").alias("label"))
-        return (model.attach_scores(rows, model.document_scores(doc_terms.filter(now), KEY), KEY)
-                .select("month", "label", "prediction", "probability"))
+    def by_model(rows: DataFrame, *columns) -> DataFrame:
+        """The rows once for every fitted month that their document belongs to, with the number of its model."""
+        number = F.array_position(F.array(*[F.lit(m) for m in months]), F.col("month")).cast("int") - 1
+        return rows.select(KEY, *columns, F.explode("months").alias("month")).withColumn("model", number).filter("model >= 0").drop("month")
 
-    every = cut_lineage(reduce(DataFrame.unionByName, [scored(m, model) for m, model in zip(months, models)]))
+    tested = by_model(documents, (F.col(SCORE) >= threshold).cast("int").alias("label"))
+    scored = cut_lineage(models.score(tested, by_model(doc_terms, "term", "tf"), KEY, "model").drop(KEY))
     doc_terms.unpersist()
-    return {r.month: (r.recall, r.roc_auc, r.avg_precision) for r in metrics_by_group(every, "month").collect()}
+    return {months[r.model]: (r.recall, r.roc_auc, r.avg_precision) for r in metrics_by_group(scored, "model").collect()}

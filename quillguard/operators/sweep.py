@@ -59,22 +59,66 @@ def split_by_thresholds(frame: DataFrame, thresholds: list[float], seed: int = 4
     return ranked.select(TEXT, SCORE, *parts), sizes
 
 
-def fit_thresholds(doc_terms: DataFrame, thresholds: list[float], sizes: list[dict]) -> list[NaiveBayesModel]:
-    """One model per threshold, fitted on its own train rows.
+@dataclass
+class ModelTable:
+    """Several models as columns of one term table: ``doc_freq_<i>``, ``idf_<i>`` and weight sums ``s_<i>_<label>`` of model ``i``."""
+
+    terms: DataFrame
+    rows: int
+    vocabulary_sizes: list[int]
+    weight_totals: list[tuple[float, float]]
+    trained: list[dict]
+
+    def _log_prob(self, i: int, label: int) -> Column:
+        return F.log((F.col(f"s_{i}_{label}") + 1.0) / F.lit(self.weight_totals[i][label] + self.vocabulary_sizes[i]))
+
+    def model(self, i: int) -> NaiveBayesModel:
+        own = self.terms.filter(F.col(f"doc_freq_{i}") > 0).select(
+            "term", F.col(f"doc_freq_{i}").alias("doc_freq"), F.col(f"idf_{i}").alias("idf"),
+            *[F.col(f"s_{i}_{c}").alias(f"weight_sum_{c}") for c in (0, 1)], *[self._log_prob(i, c).alias(f"log_prob_{c}") for c in (0, 1)])
+        return NaiveBayesModel(own, sum(self.trained[i].values()), self.trained[i][0], self.trained[i][1], self.vocabulary_sizes[i])
+
+    def score(self, docs: DataFrame, doc_terms: DataFrame, key: str, number: str) -> DataFrame:
+        """Add ``probability`` and ``prediction`` to every row of ``docs``, by the model whose number the row has.
+
+        ``doc_terms`` has the terms of each (key, number). All models score in one
+        pass, so the work grows with the rows and not with the models.
+        """
+        every = range(len(self.trained))
+        lookup = self.terms.select(
+            "term", "doc_freq", F.array(*[F.col(f"idf_{i}") for i in every]).alias("_idf"),
+            F.array(*[self._log_prob(i, 1) - self._log_prob(i, 0) for i in every]).alias("_ratio"))
+        joined = lookup_join(doc_terms.select(key, number, "term", "tf"), lookup, "term", hot=_hot_in_any(self.trained),
+                             salt_source=F.col(key), lookup_rows=self.rows)
+        # A term that the row's model does not know has no idf there, and adds nothing.
+        x = F.col("tf") * F.col("_idf")[F.col(number)]
+        sums = joined.groupBy(key, number).agg(F.sum(x * x).alias("_ss"), F.sum(x * F.col("_ratio")[F.col(number)]).alias("_sl"))
+        priors = F.array(*[F.lit(self.model(i).log_prior_ratio) for i in every])
+        z = priors[F.col(number)] + F.coalesce(F.col("_sl") / F.sqrt("_ss"), F.lit(0.0))
+        return (docs.join(sums, [key, number], "left").withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-z)))
+                .withColumn("prediction", (z > 0).cast("int")).drop("_ss", "_sl"))
+
+
+def _hot_in_any(trained: list[dict]) -> Column:
+    return F.col("doc_freq") > max(1, int(max(sum(t.values()) for t in trained) * HOT_TERM_SHARE))
+
+
+def fit_together(doc_terms: DataFrame, thresholds: list[float], sizes: list[dict]) -> ModelTable:
+    """One model per threshold, fitted on its own train rows, all in one pass.
 
     ``doc_terms`` has a row per document and term, with the document's score
-    and parts. All models are columns of one term table.
+    and parts.
     """
     every = range(len(thresholds))
-    trained = [sum(sizes[i][TRAIN].values()) for i in every]
+    trained = [sizes[i][TRAIN] for i in every]
     vocabulary = doc_terms.groupBy("term").agg(
         F.count(F.lit(1)).alias("doc_freq"), *[F.count_if(_part(i, TRAIN)).alias(f"doc_freq_{i}") for i in every])
     vocabulary = cut_lineage(vocabulary.select("*", *[
-        F.when(F.col(f"doc_freq_{i}") > 0, F.log((1.0 + trained[i]) / (F.lit(1.0) + F.col(f"doc_freq_{i}"))) + 1.0).alias(f"idf_{i}")
+        F.when(F.col(f"doc_freq_{i}") > 0, F.log((1.0 + sum(trained[i].values())) / (F.lit(1.0) + F.col(f"doc_freq_{i}"))) + 1.0).alias(f"idf_{i}")
         for i in every]))
     found = vocabulary.agg(F.count(F.lit(1)).alias("all"), *[F.count_if(F.col(f"doc_freq_{i}") > 0).alias(f"v{i}") for i in every]).first()
-    hot = F.col("doc_freq") > max(1, int(max(trained) * HOT_TERM_SHARE))
-    joined = lookup_join(doc_terms, vocabulary, "term", hot=hot, salt_source=F.col(KEY), lookup_rows=found["all"])
+    joined = lookup_join(doc_terms, vocabulary.select("term", "doc_freq", *[f"idf_{i}" for i in every]), "term",
+                         hot=_hot_in_any(trained), salt_source=F.col(KEY), lookup_rows=found["all"])
     document = Window.partitionBy(KEY)
     weighted = joined.select("*", *[F.when(_part(i, TRAIN), F.col("tf") * F.col(f"idf_{i}")).alias(f"x_{i}") for i in every])
     weighted = weighted.select("term", SCORE, *[
@@ -83,16 +127,7 @@ def fit_thresholds(doc_terms: DataFrame, thresholds: list[float], sizes: list[di
             for i, t in enumerate(thresholds) for c in (0, 1)]
     terms = cut_lineage(vocabulary.join(weighted.groupBy("term").agg(*sums), "term"))
     totals = terms.agg(*[F.coalesce(F.sum(f"s_{i}_{c}"), F.lit(0.0)).alias(f"s_{i}_{c}") for i in every for c in (0, 1)]).first()
-
-    def model(i: int) -> NaiveBayesModel:
-        size = found[f"v{i}"]
-        own = terms.filter(F.col(f"doc_freq_{i}") > 0).select(
-            "term", F.col(f"doc_freq_{i}").alias("doc_freq"), F.col(f"idf_{i}").alias("idf"),
-            *[F.col(f"s_{i}_{c}").alias(f"weight_sum_{c}") for c in (0, 1)],
-            *[F.log((F.col(f"s_{i}_{c}") + 1.0) / F.lit(totals[f"s_{i}_{c}"] + size)).alias(f"log_prob_{c}") for c in (0, 1)])
-        return NaiveBayesModel(own, trained[i], sizes[i][TRAIN][0], sizes[i][TRAIN][1], size)
-
-    return [model(i) for i in every]
+    return ModelTable(terms, found["all"], [found[f"v{i}"] for i in every], [(totals[f"s_{i}_0"], totals[f"s_{i}_1"]) for i in every], trained)
 
 
 @dataclass
@@ -123,8 +158,8 @@ def sweep_thresholds(frame: DataFrame, thresholds: list[float], seed: int = 42)
     documents = cut_lineage(split.withColumn(KEY, row_key(TEXT, SCORE)))
     parts = [f"part_{i}" for i in range(len(thresholds))]
     doc_terms = document_terms(documents, KEY, F.col(TEXT), carry=[SCORE, *parts]).persist()
-    models = fit_thresholds(doc_terms, thresholds, sizes)
-    return [SweepRun(t, i, models[i], {p: sum(sizes[i][p].values()) for p in PARTS}, documents, doc_terms)
+    models = fit_together(doc_terms, thresholds, sizes)
+    return [SweepRun(t, i, models.model(i), {p: sum(sizes[i][p].values()) for p in PARTS}, documents, doc_terms)
             for i, t in enumerate(thresholds)]
 
 

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quillguard.operators import evaluate, training
-from quillguard.operators.naive_bayes import fit_naive_bayes
-from quillguard.operators.sweep import sweep_thresholds, validation_metrics
+from quillguard.operators.naive_bayes import KEY, document_terms, fit_naive_bayes
+from quillguard.operators.sweep import fit_together, sweep_thresholds, validation_metrics
 from quillguard.plans import modeling
 
 # Made-up comments: the words tell the score.
@@ -75,3 +75,26 @@ def test_no_model_is_registered_without_a_recall_above_0(spark, folders, scratch
         with pytest.raises(modeling.NoQualifyingRun):
             job()
     assert {r.run_name for r in spark.read.parquet(f"{scratch}/runs").collect()} == {"threshold_0.9"}
+
+
+def test_many_models_score_in_one_pass(spark):
+    """Every row gets the score of its own model, and further models add no join."""
+    # Made-up comments.
+    texts = ["vile dog", "vile awful words", "kind dog", "kind words", "nice people", "late word"]
+    docs = spark.createDataFrame([(bytes([i]), t, i % 3 / 2) for i, t in enumerate(texts)], f"{KEY} binary, comment_text string, toxicity double")
+    terms = document_terms(docs, KEY, F.col("comment_text"), carry=["toxicity"])
+    plans = []
+    for count in (2, 4):
+        # Model i learns from the first 3 + i documents, so that it lacks terms of the others.
+        parts = [F.when(F.col(KEY) < F.lit(bytes([3 + i])), 0).otherwise(2).alias(f"part_{i}") for i in range(count)]
+        sizes = [{"train": {0: sum(d % 3 == 0 for d in range(3 + i)), 1: sum(d % 3 > 0 for d in range(3 + i))}} for i in range(count)]
+        models = fit_together(terms.select(KEY, "toxicity", "term", "tf", *parts), [0.5] * count, sizes)
+        asked = docs.unionByName(spark.createDataFrame([(b"none", "", 0.0)], docs.schema)).select(KEY, "comment_text", F.explode(F.array(*map(F.lit, range(count)))).alias("model"))
+        scored = models.score(asked, terms.select(KEY, "term", "tf", F.explode(F.array(*map(F.lit, range(count)))).alias("model")), KEY, "model")
+        got = {(r.model, r.comment_text): (r.probability, r.prediction) for r in scored.collect()}
+        assert len(got) == count * (len(texts) + 1)
+        for i in range(count):
+            for r in models.model(i).score(asked.filter(F.col("model") == i).select("comment_text"), "comment_text").collect():
+                assert got[i, r.comment_text] == (pytest.approx(r.probability), r.prediction)
+        plans.append(scored._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+    assert plans[0] == plans[1]
